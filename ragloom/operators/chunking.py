@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ragloom.functions.keys import add_document_keys, chunk_key
+from ragloom.sources.tables import spread
 from ragloom.functions.text import CHUNK_OVERLAP, CHUNK_SIZE, MIN_CHUNK_CHARS, explode_windows
 
 CHUNK_COLUMNS = ["chunk_key", "record_id", "chunk_index", "chunk", "chunk_length", "category",
@@ -73,7 +74,7 @@ def documents_as_raw(documents: DataFrame) -> DataFrame:
 def chunk_shared_documents(documents: DataFrame, size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP,
                            min_length: int = MIN_CHUNK_CHARS) -> DataFrame:
     """Keyed chunks of a generic document table mapped to the raw shape."""
-    raw = add_document_keys(documents_as_raw(documents))
+    raw = add_document_keys(documents_as_raw(spread(documents)))
     chunks = chunk_versions(raw, size, overlap, min_length)
     return chunks.select("doc_id", "chunk_key", "record_id", "chunk_index", "chunk", "chunk_length",
                          "content_hash")

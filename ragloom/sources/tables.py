@@ -23,6 +23,20 @@ def read_table(spark: SparkSession, table_dir: str, name: str, columns: list[str
     return df.select(*columns) if columns else df
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spreads a table read as too few partitions over the cluster.
+
+    A table stored as one large row group reads as one partition, which
+    would serialise per-row work such as chunking.  Only then is it
+    repartitioned round-robin; a table already split at least as finely as
+    the default parallelism is returned as is, with no shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
