@@ -28,6 +28,11 @@ from ragloom.operators.quality import EMBEDDING_DIM
 from ragloom.sources.tables import materialize
 
 GOLD_COLUMNS = CHUNK_COLUMNS + ["embedding", "embedding_model", "embedded_at"]
+GOLD_SCHEMA = T.StructType(
+    [T.StructField(c, T.IntegerType() if c in ("chunk_index", "chunk_length") else T.StringType())
+     for c in CHUNK_COLUMNS]
+    + [T.StructField("embedding", T.ArrayType(T.FloatType())), T.StructField("embedding_model", T.StringType()),
+       T.StructField("embedded_at", T.TimestampType())])
 DEFAULT_MODEL = "polyembed-base-v2"
 
 

@@ -126,22 +126,21 @@ def apply_scd2_step(silver: DataFrame, bronze: DataFrame, as_of: dt.datetime | C
     return expired.unionByName(inserted)
 
 
-def advance_history(silver: DataFrame | None, deliveries: DataFrame,
-                    size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP,
-                    min_length: int = MIN_CHUNK_CHARS) -> DataFrame:
-    """Applies one refresh per distinct ``ingested_at`` of ``deliveries``, in order.
-
-    Each batch is refreshed with ``as_of`` equal to its ingestion time.
-    ``silver`` is the table before the first batch (None for an empty table)
-    and every delivery must be newer than the batches already in it.  Returns
-    the whole table afterwards: every row ever written, with returning
-    versions inserted again.
+def history_delta(current: DataFrame | None, deliveries: DataFrame,
+                  size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP,
+                  min_length: int = MIN_CHUNK_CHARS) -> tuple[DataFrame, DataFrame | None]:
+    """What one refresh per distinct ``ingested_at`` of ``deliveries`` writes.
+
+    ``current`` holds the table's current rows before the first batch (None
+    for an empty table).  Returns ``(opened, closes)``: every row opened by
+    these batches (closed again within them when a later batch replaced
+    it), and ``(chunk_key, valid_from, valid_to)`` for current rows closed.
     """
     versions = batch_versions(deliveries).withColumn(
         "__state", F.when(has_chunks(F.col("content"), min_length), F.col("content_hash")))
     versions = versions.withColumn("__seed", F.lit(False))
-    if silver is not None:
-        seed = current_versions(silver).select(
+    if current is not None:
+        seed = current_versions(current).select(
             "record_id", F.lit(None).cast("timestamp").alias("ingested_at"),
             F.col("content_hash").alias("__state"), F.lit(True).alias("__seed"))
         versions = versions.unionByName(seed, allowMissingColumns=True)
@@ -158,16 +157,40 @@ def advance_history(silver: DataFrame | None, deliveries: DataFrame,
         "valid_from": F.col("ingested_at"),
         "is_current": F.col("valid_to").isNull(),
     }).select(*SILVER_COLUMNS)
-    if silver is None:
-        return new_rows
-    first_change = changes.groupBy("record_id").agg(F.min("ingested_at").alias("__closed_at"))
-    joined = silver.join(first_change, "record_id", "left")
+    if current is None:
+        return new_rows, None
+    first_change = changes.groupBy("record_id").agg(F.min("ingested_at").alias("valid_to"))
+    closes = current.filter(F.col("is_current")).select("record_id", "chunk_key", "valid_from") \
+        .join(first_change, "record_id").select("chunk_key", "valid_from", "valid_to")
+    return new_rows, closes
+
+
+def apply_closes(silver: DataFrame, closes: DataFrame) -> DataFrame:
+    """Sets ``valid_to`` and clears ``is_current`` on the closed rows."""
+    joined = silver.join(closes.select("chunk_key", "valid_from", F.col("valid_to").alias("__closed_at")),
+                         ["chunk_key", "valid_from"], "left")
     closing = F.col("__closed_at").isNotNull() & F.col("is_current")
-    old_rows = joined.withColumns({
+    return joined.withColumns({
         "valid_to": F.when(closing, F.col("__closed_at")).otherwise(F.col("valid_to")),
         "is_current": F.when(closing, F.lit(False)).otherwise(F.col("is_current")),
     }).select(*SILVER_COLUMNS)
-    return old_rows.unionByName(new_rows)
+
+
+def advance_history(silver: DataFrame | None, deliveries: DataFrame,
+                    size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP,
+                    min_length: int = MIN_CHUNK_CHARS) -> DataFrame:
+    """Applies one refresh per distinct ``ingested_at`` of ``deliveries``, in order.
+
+    Each batch is refreshed with ``as_of`` equal to its ingestion time.
+    ``silver`` is the table before the first batch (None for an empty table)
+    and every delivery must be newer than the batches already in it.  Returns
+    the whole table afterwards: every row ever written, with returning
+    versions inserted again.
+    """
+    opened, closes = history_delta(silver, deliveries, size, overlap, min_length)
+    if silver is None:
+        return opened
+    return apply_closes(silver, closes).unionByName(opened)
 
 
 def replay_chunk_history(bronze: DataFrame, size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP,

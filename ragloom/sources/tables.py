@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import math
 import re
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,18 +66,30 @@ def read_published(spark: SparkSession, root: str, merge_schema: bool = True) ->
     return spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(f"{root}/v{versions[-1]}")
 
 
-def publish(df: DataFrame, root: str, rows_per_file: int | None = None) -> DataFrame:
+def publish(df: DataFrame, root: str, rows_per_file: int | None = None,
+            gates: Callable[[DataFrame], None] | None = None) -> DataFrame:
     """Writes ``df`` as the next state of the table at ``root`` and reads it back.
 
-    Readers keep seeing the previous state until the write has committed.
+    The rows go to a staging folder first; ``gates`` run on that written
+    copy, and only when they pass is the folder renamed to the next version.
+    Readers keep seeing the previous state until then, and a failed gate
+    leaves the staged copy unpublished.
     """
     spark = df.sparkSession
     versions = _committed_versions(spark, root)
-    target = f"{root}/v{(versions[-1] + 1) if versions else 1}"
+    number = (versions[-1] + 1) if versions else 1
+    staging = f"{root}/_staging-v{number}-{uuid.uuid4().hex[:8]}"
     writer = df.write.mode("errorifexists")
     if rows_per_file:
         writer = writer.option("maxRecordsPerFile", rows_per_file)
-    writer.parquet(target)
+    writer.parquet(staging)
+    if gates is not None:
+        gates(spark.read.parquet(staging))
+    fs, _ = _fs(spark, root)
+    jvm = spark.sparkContext._jvm
+    target = f"{root}/v{number}"
+    if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), jvm.org.apache.hadoop.fs.Path(target)):
+        raise RuntimeError(f"could not publish {staging} as {target}")
     return spark.read.parquet(target)
 
 
@@ -111,3 +125,45 @@ def compact(df: DataFrame, root: str, rows_per_file: int = 100_000) -> DataFrame
     n_rows = df.count()
     n_files = max(1, math.ceil(n_rows / rows_per_file))
     return publish(df.repartition(n_files), root, rows_per_file=rows_per_file)
+
+
+
+def _text_versions(spark: SparkSession, folder: str) -> list[int]:
+    fs, hfolder = _fs(spark, folder)
+    if not fs.exists(hfolder):
+        return []
+    found = []
+    for status in fs.listStatus(hfolder):
+        match = re.fullmatch(r"v(\d+)\.json", status.getPath().getName())
+        if match:
+            found.append(int(match.group(1)))
+    return sorted(found)
+
+
+def read_latest_text(spark: SparkSession, folder: str) -> str | None:
+    """The newest saved text of a versioned folder (``v<n>.json``), or None."""
+    versions = _text_versions(spark, folder)
+    if not versions:
+        return None
+    rows = spark.read.option("wholetext", "true").text(f"{folder}/v{versions[-1]}.json").collect()
+    return rows[0][0] if rows else ""
+
+
+def write_next_text(spark: SparkSession, folder: str, text: str) -> None:
+    """Saves ``text`` as the next version of a versioned folder.
+
+    Earlier versions stay; a reader takes the newest complete one, because
+    a version is written under a temporary name and renamed when complete.
+    """
+    fs, _ = _fs(spark, folder)
+    jvm = spark.sparkContext._jvm
+    versions = _text_versions(spark, folder)
+    number = (versions[-1] + 1) if versions else 1
+    partial = jvm.org.apache.hadoop.fs.Path(f"{folder}/_v{number}.json.partial")
+    out = fs.create(partial, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    if not fs.rename(partial, jvm.org.apache.hadoop.fs.Path(f"{folder}/v{number}.json")):
+        raise RuntimeError(f"could not save version {number} in {folder}")
