@@ -31,10 +31,24 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TILE_ROWS = 50_000
+MIN_TILE_ROWS = 4_000
 BLOCK_ROWS = 20_000
 SCORE_CELLS = 4_000_000
 
 
+def index_tiles(n_index: int, parallelism: int) -> int:
+    """Tiles for an index of ``n_index`` rows.
+
+    At most ``TILE_ROWS`` rows per tile bounds a group's memory; below that,
+    the index is still spread over the cluster's parallelism as long as
+    tiles keep at least ``MIN_TILE_ROWS`` rows, since every tile receives a
+    copy of the queries.
+    """
+    by_size = math.ceil(n_index / TILE_ROWS)
+    by_parallelism = min(parallelism, math.ceil(n_index / MIN_TILE_ROWS))
+    return max(1, by_size, by_parallelism)
+
+
 def round_half_away(values: np.ndarray, decimals: int = 6) -> np.ndarray:
     scale = 10.0 ** decimals
     return np.sign(values) * np.floor(np.abs(values) * scale + 0.5) / scale
@@ -113,7 +127,7 @@ def top_k(queries: DataFrame, index: DataFrame, dim: int, *, exclude_self: bool
     given as feature-hashing bucket ids (see ``hashed_token_buckets``).
     """
     if tiles is None:
-        tiles = max(1, math.ceil(index.count() / TILE_ROWS))
+        tiles = index_tiles(index.count(), queries.sparkSession.sparkContext.defaultParallelism)
     if blocks is None:
         blocks = max(1, math.ceil(queries.count() / BLOCK_ROWS))
     q = queries.select("qid", "vector", F.col("k").cast("int").alias("k")) \
