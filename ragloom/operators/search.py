@@ -17,7 +17,9 @@ keys, vectors and scores only.
 
 The approximate search is an inverted-file index (IVF): k-means centroids
 partition the index into lists, each query probes its ``n_probe`` nearest
-lists, and the same kernel scores only the probed lists.
+lists, and the same kernel scores only the probed lists.  The number of
+probed lists is calibrated on a sample of queries against their exact top-k,
+so the recall target holds for the data at hand.
 """
 
 from __future__ import annotations
@@ -168,12 +170,14 @@ def _unit(vector):
 
 
 def ivf_lists(index: DataFrame, dim: int, n_lists: int | None = None, seed: int = 7,
-              max_iter: int = 20) -> tuple[DataFrame, np.ndarray]:
+              max_iter: int = 20, train_rows: int = 200_000) -> tuple[DataFrame, np.ndarray]:
     """Trains k-means centroids on unit vectors and assigns every index row.
 
-    Returns the index with a ``list_id`` column and the centroid matrix
-    (``n_lists x dim``; small by construction, about the square root of the
-    index size).
+    Centroids are learned from a seeded sample of at most about
+    ``train_rows`` rows; every row is then assigned to its nearest centroid
+    by the distributed model.  Returns the index with a ``list_id`` column
+    and the centroid matrix (``n_lists x dim``, about the square root of the
+    index size, so small by construction).
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
@@ -181,26 +185,18 @@ def ivf_lists(index: DataFrame, dim: int, n_lists: int | None = None, seed: int
     n_index = index.count()
     n_lists = n_lists or max(1, int(math.sqrt(max(n_index, 1))))
     features = index.withColumn("features", array_to_vector(_unit(F.col("vector"))))
+    training = features if n_index <= train_rows else features.sample(fraction=train_rows / n_index, seed=seed)
     model = KMeans(k=n_lists, seed=seed, maxIter=max_iter, featuresCol="features",
-                   predictionCol="list_id", distanceMeasure="cosine").fit(features)
+                   predictionCol="list_id", distanceMeasure="cosine").fit(training)
     centroids = np.vstack([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
     assigned = model.transform(features).drop("features")
     return assigned, centroids
 
 
-def approx_top_k(queries: DataFrame, index: DataFrame, dim: int, n_probe: int | None = None,
-                 n_lists: int | None = None) -> DataFrame:
-    """Approximate top-k: scores only the ``n_probe`` lists nearest each query.
-
-    Scores of returned pairs are exact; only candidates outside the probed
-    lists can be missed.  The centroid matrix (``n_lists x dim``) is the only
-    broadcast, and its size follows from ``n_lists``.
-    """
+def _ivf_search(queries: DataFrame, assigned: DataFrame, unit_centroids: np.ndarray, dim: int,
+                n_probe: int, key_type, qid_type) -> DataFrame:
+    """Top-k of every query over the ``n_probe`` lists nearest to it."""
     spark = queries.sparkSession
-    assigned, centroids = ivf_lists(index, dim, n_lists)
-    n_lists = centroids.shape[0]
-    n_probe = max(1, min(n_lists, n_probe or math.ceil(n_lists / 4)))
-    unit_centroids = centroids / np.maximum(np.linalg.norm(centroids, axis=1, keepdims=True), 1e-300)
     shared = spark.sparkContext.broadcast(unit_centroids)
 
     @F.pandas_udf(T.ArrayType(T.IntegerType()))
@@ -208,24 +204,76 @@ def approx_top_k(queries: DataFrame, index: DataFrame, dim: int, n_probe: int |
         c = shared.value
         m = _matrix(vectors, c.shape[1])
         m = m / np.linalg.norm(m, axis=1, keepdims=True)
-        sims = m @ c.T
-        best = np.argsort(-sims, axis=1, kind="stable")[:, :n_probe]
+        best = np.argsort(-(m @ c.T), axis=1, kind="stable")[:, :n_probe]
         return pd.Series([row.astype(np.int32).tolist() for row in best])
 
     probed = queries.select("qid", "vector", "k").withColumn("list_id", F.explode(nearest_lists("vector")))
     lists = assigned.select("key", "vector", "list_id")
-    list_sizes = lists.groupBy("list_id").count()
-    tiles_per_list = max(1, math.ceil((list_sizes.agg(F.max("count")).first()[0] or 1) / TILE_ROWS))
+    largest = lists.groupBy("list_id").count().agg(F.max("count")).first()[0] or 1
+    tiles_per_list = max(1, math.ceil(largest / TILE_ROWS))
     q = probed.withColumn("tile", F.explode(F.sequence(F.lit(0), F.lit(tiles_per_list - 1))))
     x = lists.withColumn("tile", F.pmod(F.xxhash64("key"), F.lit(tiles_per_list)).cast("int"))
-    schema = T.StructType([T.StructField("qid", queries.schema["qid"].dataType),
-                           T.StructField("key", index.schema["key"].dataType),
+    schema = T.StructType([T.StructField("qid", qid_type), T.StructField("key", key_type),
                            T.StructField("score", T.DoubleType())])
     partial = q.groupBy("list_id", "tile").cogroup(x.groupBy("list_id", "tile")) \
         .applyInPandas(_kernel(dim, False), schema)
     return rank_candidates(partial, queries.select("qid", F.col("k").cast("int").alias("k")))
 
 
+def _keys_by_query(df: DataFrame) -> dict:
+    found: dict = {}
+    for row in df.select("qid", "key").collect():
+        found.setdefault(row["qid"], set()).add(row["key"])
+    return found
+
+
+def calibrate_probes(queries: DataFrame, index: DataFrame, assigned: DataFrame, unit_centroids: np.ndarray,
+                     dim: int, target_recall: float, sample_size: int) -> int:
+    """Smallest number of probed lists whose recall meets ``target_recall``.
+
+    Recall is measured on a sample of queries (the ``sample_size`` with the
+    smallest id hash, so the sample is deterministic) against their exact
+    top-k.  Probe counts double from one list until the target is met; the
+    sample is the only data collected, and it is bounded by
+    ``sample_size * k`` keys.
+    """
+    n_lists = unit_centroids.shape[0]
+    sample = queries.orderBy(F.xxhash64("qid"), "qid").limit(sample_size).cache()
+    exact = _keys_by_query(top_k(sample, index, dim))
+    if not exact:
+        sample.unpersist()
+        return 1
+    n_probe = 1
+    key_type, qid_type = index.schema["key"].dataType, queries.schema["qid"].dataType
+    while n_probe < n_lists:
+        found = _keys_by_query(_ivf_search(sample, assigned, unit_centroids, dim, n_probe, key_type, qid_type))
+        recall = float(np.mean([len(keys & found.get(q, set())) / len(keys) for q, keys in exact.items()]))
+        if recall >= target_recall:
+            break
+        n_probe = min(n_lists, n_probe * 2)
+    sample.unpersist()
+    return n_probe
+
+
+def approx_top_k(queries: DataFrame, index: DataFrame, dim: int, n_probe: int | None = None,
+                 n_lists: int | None = None, target_recall: float = 0.95, sample_size: int = 200) -> DataFrame:
+    """Approximate top-k: scores only the lists nearest each query (IVF).
+
+    Scores of returned pairs are exact; only candidates outside the probed
+    lists can be missed.  Without ``n_probe`` the number of probed lists is
+    calibrated on a query sample to reach ``target_recall`` (see
+    ``calibrate_probes``).  The centroid matrix (``n_lists x dim``) is the
+    only broadcast, and its size follows from ``n_lists``.
+    """
+    assigned, centroids = ivf_lists(index, dim, n_lists)
+    unit_centroids = centroids / np.maximum(np.linalg.norm(centroids, axis=1, keepdims=True), 1e-300)
+    if n_probe is None:
+        n_probe = calibrate_probes(queries, index, assigned, unit_centroids, dim, target_recall, sample_size)
+    n_probe = max(1, min(unit_centroids.shape[0], n_probe))
+    return _ivf_search(queries, assigned, unit_centroids, dim, n_probe, index.schema["key"].dataType,
+                       queries.schema["qid"].dataType)
+
+
 TOKEN_REGEX = r"[\p{L}\p{Nd}]+"
 
 

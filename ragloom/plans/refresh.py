@@ -175,3 +175,8 @@ def duplicate_chunk_texts(spark: SparkSession, table_dir: str) -> DataFrame:
 def approx_document_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     """Estimated distinct documents per month and category."""
     return monitoring.approx_document_counts(deliveries(spark, table_dir))
+
+
+def ingest_lag_by_day(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Deliveries per UTC ingestion day over the whole table (batch form)."""
+    return monitoring.ingest_lag_by_day(deliveries(spark, table_dir))

@@ -33,8 +33,10 @@ def _norm(value):
         if value is pd.NaT:
             return None
         ts = value.tz_convert("UTC").tz_localize(None) if value.tzinfo else value
-        return ts.isoformat()
+        return ts.date().isoformat() if ts == ts.normalize() else ts.isoformat()
     if hasattr(value, "isoformat"):
+        if hasattr(value, "hour") and value.hour == value.minute == value.second == value.microsecond == 0:
+            return value.date().isoformat()
         return value.isoformat()
     if isinstance(value, dict):
         return tuple((k, _norm(v)) for k, v in value.items())

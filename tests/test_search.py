@@ -82,3 +82,32 @@ def test_hashed_buckets_follow_md5_rule(spark):
     got = df.select(search.hashed_token_buckets(F.col("text"), 64)).first()[0]
     expected = [int(hashlib.md5(t.encode()).hexdigest()[:8], 16) % 64 for t in ["hello", "wörld", "42", "hello"]]
     assert got == expected
+
+
+def test_approximate_document_counts_within_five_percent(spark, medium_dir):
+    from ragloom.functions.keys import record_id
+    from ragloom.operators.monitoring import approx_document_counts
+    bronze = spark.read.parquet(f"{medium_dir}/policy_deliveries.parquet")
+    approx = {(r["month"], r["category"]): r["documents"] for r in approx_document_counts(bronze).collect()}
+    exact = {(r[0], r[1]): r[2] for r in bronze.groupBy(F.trunc(F.to_date("ingested_at"), "month"), "category")
+             .agg(F.count_distinct(record_id())).collect()}
+    assert set(approx) == set(exact)
+    assert all(abs(approx[g] - exact[g]) <= 0.05 * exact[g] for g in exact)
+
+
+def test_latency_percentiles_within_rank_bound(spark, medium_dir):
+    import math
+    from ragloom.operators.monitoring import answer_latency_percentiles
+    answers = spark.read.parquet(f"{medium_dir}/answer_responses.parquet")
+    got = {r["month"]: r for r in answer_latency_percentiles(answers).collect()}
+    by_month = {}
+    for r in answers.filter("latency_ms is not null").select(F.trunc(F.to_date("received_at"), "month").alias("m"),
+                                                             "latency_ms").collect():
+        by_month.setdefault(r["m"], []).append(r["latency_ms"])
+    for month, values in by_month.items():
+        values.sort()
+        n = len(values)
+        for q, col in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, v in enumerate(values) if v == got[month][col]]
+            assert any(abs(rank - target) <= 0.01 * n for rank in ranks)
