@@ -273,6 +273,20 @@ def evaluate_questions(requests: DataFrame, presets: DataFrame, probes: DataFram
                        F.coalesce(F.col("__hits"), F.lit(0)).cast("int").alias("n_sources"))
 
 
+def evaluate_answers(answers: DataFrame) -> DataFrame:
+    """Status rows from ``answer_questions`` output: one per request.
+
+    For runs against a live answer model; ``error_type`` is the stage name
+    of the answer's error (the part before ':').
+    """
+    error_type = F.split(F.col("error"), ":").getItem(0)
+    return answers.select(
+        "request_id",
+        F.when(F.col("error").isNull(), F.lit("ok")).otherwise(F.lit("failed")).alias("status"),
+        F.when(F.col("error").isNotNull(), error_type).alias("error_type"),
+        F.coalesce(F.size("sources"), F.lit(0)).cast("int").alias("n_sources"))
+
+
 def evaluation_summary(results: DataFrame) -> DataFrame:
     """Totals per failure type plus an 'all' row; passed only with no failure."""
     by_type = results.filter(F.col("error_type").isNotNull()).groupBy("error_type").agg(

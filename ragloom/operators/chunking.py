@@ -41,6 +41,11 @@ def chunk_versions(versions: DataFrame, size: int = CHUNK_SIZE, overlap: int = C
     return chunks.withColumn("chunk_key", chunk_key())
 
 
+def drop_short_chunks(chunks: DataFrame, min_length: int = MIN_CHUNK_CHARS) -> DataFrame:
+    """Keeps chunks strictly longer than ``min_length`` and records their length."""
+    return chunks.withColumn("chunk_length", F.length("chunk")).filter(F.col("chunk_length") > F.lit(min_length))
+
+
 def chunk_documents(bronze: DataFrame, size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP,
                     min_length: int = MIN_CHUNK_CHARS) -> DataFrame:
     """Keyed chunks of every distinct delivered version.

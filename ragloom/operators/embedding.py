@@ -141,6 +141,14 @@ def _embed_rows(rows: pd.DataFrame, call, batch_size: int, name: str) -> pd.Data
     return out
 
 
+def stamp_embeddings(df: DataFrame, model: str, as_of: dt.datetime | Column) -> DataFrame:
+    """Enforces the gold schema and stamps the model name and time."""
+    stamp = as_of if isinstance(as_of, Column) else F.lit(as_of).cast("timestamp")
+    return df.select(*[F.col(c) for c in CHUNK_COLUMNS],
+                     F.col("embedding").cast("array<float>").alias("embedding"),
+                     F.lit(model).alias("embedding_model"), stamp.alias("embedded_at"))
+
+
 def embed_chunks(chunks: DataFrame, embedder, as_of: dt.datetime | Column, batch_size: int = 1,
                  adaptive: bool = False, tasks: int | None = None, write_once: bool = True) -> DataFrame:
     """One gold row per chunk with the embedder's vector, name and ``as_of``.
@@ -159,9 +167,8 @@ def embed_chunks(chunks: DataFrame, embedder, as_of: dt.datetime | Column, batch
     schema = T.StructType(inputs.schema.fields + [
         T.StructField("embedding", T.ArrayType(T.FloatType())),
         T.StructField("embedding_model", T.StringType())])
-    embedded = inputs.mapInPandas(_batched_embedding(embedder, batch_size, adaptive), schema)
-    stamp = as_of if isinstance(as_of, Column) else F.lit(as_of).cast("timestamp")
-    embedded = embedded.withColumn("embedded_at", stamp).select(*GOLD_COLUMNS)
+    embedded = stamp_embeddings(inputs.mapInPandas(_batched_embedding(embedder, batch_size, adaptive), schema),
+                                embedder.name, as_of)
     return materialize(embedded, "embedded-chunks") if write_once else embedded
 
 

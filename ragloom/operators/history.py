@@ -64,6 +64,22 @@ def refresh_chunks(bronze: DataFrame, as_of: dt.datetime | Column | None = None,
     return open_versions(chunks, newest_ingestion(bronze) if as_of is None else as_of)
 
 
+def current_chunks(silver: DataFrame, min_length: int = MIN_CHUNK_CHARS) -> DataFrame:
+    """Current, non-empty chunks longer than ``min_length``: what gets embedded."""
+    return silver.filter(F.col("is_current") & F.col("chunk").isNotNull()
+                         & (F.col("chunk_length") > F.lit(min_length))).select(*CHUNK_COLUMNS)
+
+
+def chunks_of_documents(chunks: DataFrame, documents: DataFrame) -> DataFrame:
+    """All chunks of the listed documents (``record_id``), as a semi join."""
+    return chunks.join(documents.select("record_id"), "record_id", "left_semi")
+
+
+def document_versions(chunks: DataFrame) -> DataFrame:
+    """Distinct (record_id, content_hash) of a chunk table."""
+    return chunks.select("record_id", "content_hash").distinct()
+
+
 def current_versions(silver: DataFrame) -> DataFrame:
     """The version each document currently holds: (record_id, content_hash)."""
     return silver.filter(F.col("is_current")).select("record_id", "content_hash").distinct()

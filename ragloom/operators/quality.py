@@ -77,6 +77,11 @@ def usable_vector(embedding: Column, dim: int = EMBEDDING_DIM) -> Column:
     return F.coalesce(vector_problem(embedding, dim).isNull() & embedding.isNotNull(), F.lit(False))
 
 
+def missing_embeddings(gold: DataFrame) -> DataFrame:
+    """Gold rows with a NULL vector; any such row fails the run."""
+    return gold.filter(F.col("embedding").isNull())
+
+
 def invalid_vectors(gold: DataFrame, dim: int = EMBEDDING_DIM) -> DataFrame:
     """Stored vectors that must not be published, with the first problem."""
     return gold.withColumn("problem", vector_problem(F.col("embedding"), dim)) \
@@ -90,13 +95,14 @@ def layer_counts(bronze: DataFrame, silver: DataFrame, gold: DataFrame) -> DataF
     """One row of layer sizes: bronze rows and documents, silver, gold."""
     from ragloom.functions.keys import record_id
     spark = bronze.sparkSession
-    bronze_stats = bronze.agg(F.count(F.lit(1)).alias("rows"),
-                              F.count_distinct(record_id()).alias("docs"))
-    silver_stats = silver.agg(F.count_if(F.col("is_current")).alias("current"), F.count(F.lit(1)).alias("total"))
-    gold_stats = gold.agg(F.count(F.lit(1)).alias("rows"))
+    bronze_stats = bronze.agg(F.struct(F.count(F.lit(1)).alias("rows"),
+                                       F.count_distinct(record_id()).alias("docs"))).scalar()
+    silver_stats = silver.agg(F.struct(F.count_if(F.col("is_current")).alias("current"),
+                                       F.count(F.lit(1)).alias("total"))).scalar()
+    gold_rows = gold.agg(F.count(F.lit(1))).scalar()
     return spark.range(1).select(
-        bronze_stats.select("rows").scalar().alias("bronze_rows"),
-        silver_stats.select("current").scalar().alias("silver_current_rows"),
-        silver_stats.select("total").scalar().alias("silver_total_rows"),
-        gold_stats.select("rows").scalar().alias("gold_rows"),
-        bronze_stats.select("docs").scalar().alias("documents"))
+        F.struct(bronze_stats.alias("b"), silver_stats.alias("s"), gold_rows.alias("g")).alias("c")
+    ).select(
+        F.col("c.b.rows").alias("bronze_rows"), F.col("c.s.current").alias("silver_current_rows"),
+        F.col("c.s.total").alias("silver_total_rows"), F.col("c.g").alias("gold_rows"),
+        F.col("c.b.docs").alias("documents"))

@@ -65,9 +65,26 @@ def _matrix(series: pd.Series, dim: int, bucket_ids: bool = False) -> np.ndarray
     return np.vstack([np.asarray(v, dtype=np.float64) for v in series])
 
 
+METRICS = ("cosine", "dot", "l2")
+
+
+def _similarity(q: np.ndarray, x: np.ndarray, metric: str) -> np.ndarray:
+    """Ranking similarity, higher is better; for l2 the negated distance."""
+    if metric == "cosine":
+        return q @ x.T
+    if metric == "dot":
+        return q @ x.T
+    squared = (q * q).sum(axis=1)[:, None] + (x * x).sum(axis=1)[None, :] - 2.0 * (q @ x.T)
+    return -np.sqrt(np.maximum(squared, 0.0))
+
+
 def _local_top_k(queries: pd.DataFrame, index: pd.DataFrame, dim: int, exclude_self: bool,
-                 bucket_ids: bool = False) -> pd.DataFrame:
-    """Each query's best k rows of this index tile: (qid, key, score)."""
+                 bucket_ids: bool = False, metric: str = "cosine") -> pd.DataFrame:
+    """Each query's best k rows of this index tile: (qid, key, score).
+
+    ``score`` is the rounded cosine or dot similarity, or for ``l2`` the
+    rounded Euclidean distance.
+    """
     empty = pd.DataFrame({"qid": pd.Series(dtype=queries["qid"].dtype if len(queries) else "object"),
                           "key": pd.Series(dtype=index["key"].dtype if len(index) else "object"),
                           "score": pd.Series(dtype="float64")})
@@ -75,8 +92,9 @@ def _local_top_k(queries: pd.DataFrame, index: pd.DataFrame, dim: int, exclude_s
         return empty
     q = _matrix(queries["vector"], dim, bucket_ids)
     x = _matrix(index["vector"], dim, bucket_ids)
-    q = q / np.linalg.norm(q, axis=1, keepdims=True)
-    x = x / np.linalg.norm(x, axis=1, keepdims=True)
+    if metric == "cosine":
+        q = q / np.linalg.norm(q, axis=1, keepdims=True)
+        x = x / np.linalg.norm(x, axis=1, keepdims=True)
     keys = index["key"].to_numpy()
     order_keys = np.argsort(keys, kind="stable")
     key_rank = np.empty(len(keys), dtype=np.int64)
@@ -86,7 +104,7 @@ def _local_top_k(queries: pd.DataFrame, index: pd.DataFrame, dim: int, exclude_s
     out_q, out_k, out_s = [], [], []
     step = max(1, SCORE_CELLS // max(1, len(keys)))
     for start in range(0, len(q), step):
-        scores = round_half_away(q[start:start + step] @ x.T)
+        scores = round_half_away(_similarity(q[start:start + step], x, metric))
         for row in range(scores.shape[0]):
             qi = start + row
             k = int(ks[qi])
@@ -106,20 +124,24 @@ def _local_top_k(queries: pd.DataFrame, index: pd.DataFrame, dim: int, exclude_s
             order = np.lexsort((key_rank[candidates], -s))[:k]
             out_q.extend([qids[qi]] * len(order))
             out_k.extend(keys[candidates[order]].tolist())
-            out_s.extend(s[order].tolist())
+            out_s.extend((-s[order] if metric == "l2" else s[order]).tolist())
     if not out_q:
         return empty
     return pd.DataFrame({"qid": out_q, "key": out_k, "score": out_s})
 
 
-def _kernel(dim: int, exclude_self: bool, bucket_ids: bool = False):
+def _kernel(dim: int, exclude_self: bool, bucket_ids: bool = False, metric: str = "cosine"):
+    if metric not in METRICS:
+        raise ValueError(f"metric must be one of {METRICS}")
+
     def run(queries: pd.DataFrame, index: pd.DataFrame) -> pd.DataFrame:
-        return _local_top_k(queries, index, dim, exclude_self, bucket_ids)
+        return _local_top_k(queries, index, dim, exclude_self, bucket_ids, metric)
     return run
 
 
 def top_k(queries: DataFrame, index: DataFrame, dim: int, *, exclude_self: bool = False,
-          tiles: int | None = None, blocks: int | None = None, bucket_ids: bool = False) -> DataFrame:
+          tiles: int | None = None, blocks: int | None = None, bucket_ids: bool = False,
+          metric: str = "cosine") -> DataFrame:
     """Exact top-k by cosine for every query: (qid, rank, key, score).
 
     ``queries`` has ``qid``, ``vector`` and ``k`` (rows to return; below 1
@@ -127,6 +149,9 @@ def top_k(queries: DataFrame, index: DataFrame, dim: int, *, exclude_self: bool
     vectors of length ``dim``.  With ``exclude_self`` an index row whose key
     equals the query id is skipped.  With ``bucket_ids`` the vectors are
     given as feature-hashing bucket ids (see ``hashed_token_buckets``).
+    ``metric`` is 'cosine' (default), 'dot' or 'l2'; with 'l2' the score is
+    the Euclidean distance and ranks ascend.  All three rank unit vectors
+    alike.
     """
     if tiles is None:
         tiles = index_tiles(index.count(), queries.sparkSession.sparkContext.defaultParallelism)
@@ -143,13 +168,15 @@ def top_k(queries: DataFrame, index: DataFrame, dim: int, *, exclude_self: bool
     schema = T.StructType([T.StructField("qid", qid_type), T.StructField("key", key_type),
                            T.StructField("score", T.DoubleType())])
     partial = q.groupBy("tile", "block").cogroup(x.groupBy("tile", "block")) \
-        .applyInPandas(_kernel(dim, exclude_self, bucket_ids), schema)
-    return rank_candidates(partial, queries.select("qid", F.col("k").cast("int").alias("k")))
+        .applyInPandas(_kernel(dim, exclude_self, bucket_ids, metric), schema)
+    return rank_candidates(partial, queries.select("qid", F.col("k").cast("int").alias("k")),
+                           ascending=metric == "l2")
 
 
-def rank_candidates(candidates: DataFrame, limits: DataFrame) -> DataFrame:
-    """Global rank per query over local winners: score desc, key asc, rank <= k."""
-    order = Window.partitionBy("qid").orderBy(F.col("score").desc(), F.col("key").asc())
+def rank_candidates(candidates: DataFrame, limits: DataFrame, ascending: bool = False) -> DataFrame:
+    """Global rank per query over local winners: best score first, key asc, rank <= k."""
+    score_order = F.col("score").asc() if ascending else F.col("score").desc()
+    order = Window.partitionBy("qid").orderBy(score_order, F.col("key").asc())
     ranked = candidates.withColumn("rank", F.row_number().over(order))
     return ranked.join(limits, "qid").filter(F.col("rank") <= F.col("k")).select("qid", "rank", "key", "score")
 

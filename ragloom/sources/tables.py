@@ -167,3 +167,32 @@ def write_next_text(spark: SparkSession, folder: str, text: str) -> None:
         out.close()
     if not fs.rename(partial, jvm.org.apache.hadoop.fs.Path(f"{folder}/v{number}.json")):
         raise RuntimeError(f"could not save version {number} in {folder}")
+
+
+def change_feed(old: DataFrame, new: DataFrame, key: str | list[str]) -> DataFrame:
+    """Row-level changes between two states of a table.
+
+    One row per key that was inserted (only in ``new``), deleted (only in
+    ``old``) or updated (in both with any other column different, NULL equal
+    to NULL), with ``change_type`` and the new row's columns (the old row's
+    for deletes).  Rows are compared by a SHA-256 digest of their JSON text,
+    so the full outer join shuffles keys and digests only; the payload is
+    joined back for changed keys.
+    """
+    from pyspark.sql import functions as F
+
+    keys = [key] if isinstance(key, str) else list(key)
+    others = [c for c in new.columns if c not in keys]
+
+    def digest(df: DataFrame) -> DataFrame:
+        return df.select(*keys, F.sha2(F.to_json(F.struct(*[F.col(c) for c in others])), 256).alias("__d"))
+
+    compared = digest(old).withColumnRenamed("__d", "__old").join(
+        digest(new).withColumnRenamed("__d", "__new"), keys, "full_outer")
+    kind = (F.when(F.col("__old").isNull(), F.lit("insert"))
+            .when(F.col("__new").isNull(), F.lit("delete"))
+            .when(F.col("__old") != F.col("__new"), F.lit("update")))
+    changes = compared.select(*keys, kind.alias("change_type")).filter(F.col("change_type").isNotNull())
+    upserts = changes.filter(F.col("change_type") != "delete").join(new, keys)
+    deletes = changes.filter(F.col("change_type") == "delete").join(old.select(*keys, *others), keys)
+    return upserts.unionByName(deletes).select(*keys, "change_type", *others)

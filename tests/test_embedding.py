@@ -128,3 +128,11 @@ def test_gate_failure_is_raised(spark):
     from ragloom.operators.quality import enforce
     with pytest.raises(GateFailure):
         enforce(spark.range(3), "seeded violations")
+
+
+def test_generic_change_feed(spark):
+    from ragloom.sources.tables import change_feed
+    old = spark.createDataFrame([(1, "a", None), (2, "b", [1.0]), (3, "c", [2.0])], "k int, v string, e array<float>")
+    new = spark.createDataFrame([(1, "a", None), (2, "B", [1.0]), (4, "d", None)], "k int, v string, e array<float>")
+    got = {r["k"]: (r["change_type"], r["v"]) for r in change_feed(old, new, "k").collect()}
+    assert got == {2: ("update", "B"), 3: ("delete", "c"), 4: ("insert", "d")}

@@ -111,3 +111,22 @@ def test_latency_percentiles_within_rank_bound(spark, medium_dir):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(values) if v == got[month][col]]
             assert any(abs(rank - target) <= 0.01 * n for rank in ranks)
+
+
+@pytest.mark.parametrize("metric", ["dot", "l2"])
+def test_other_metrics_match_brute_force(spark, metric):
+    index, queries = _data(9, 60, 10, 5)
+    qdf = spark.createDataFrame([(qid, v.tolist(), 4) for qid, v in queries], "qid bigint, vector array<float>, k int")
+    idf = spark.createDataFrame([(key, v.tolist()) for key, v in index], "key string, vector array<float>")
+    got = {}
+    for r in search.top_k(qdf, idf, 5, metric=metric, tiles=3).orderBy("qid", "rank").collect():
+        got.setdefault(r["qid"], []).append(r["key"])
+    for qid, q in queries:
+        q = q.astype(np.float64)
+        scored = []
+        for key, v in index:
+            v = v.astype(np.float64)
+            value = float(np.dot(q, v)) if metric == "dot" else -float(np.linalg.norm(q - v))
+            scored.append((float(search.round_half_away(np.array([value]))[0]), key))
+        scored.sort(key=lambda t: (-t[0], t[1]))
+        assert got[qid] == [key for _, key in scored[:4]]
