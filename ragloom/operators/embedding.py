@@ -150,7 +150,8 @@ def stamp_embeddings(df: DataFrame, model: str, as_of: dt.datetime | Column) ->
 
 
 def embed_chunks(chunks: DataFrame, embedder, as_of: dt.datetime | Column, batch_size: int = 1,
-                 adaptive: bool = False, tasks: int | None = None, write_once: bool = True) -> DataFrame:
+                 adaptive: bool = False, tasks: int | None = None, write_once: bool = True,
+                 observation=None) -> DataFrame:
     """One gold row per chunk with the embedder's vector, name and ``as_of``.
 
     Texts go to the model in ordered batches of ``batch_size`` per task (the
@@ -159,7 +160,8 @@ def embed_chunks(chunks: DataFrame, embedder, as_of: dt.datetime | Column, batch
     With ``adaptive`` a timed-out batch is split and retried (see
     ``embed_adaptive``).  ``tasks`` bounds concurrent model clients.  The
     result is written once and read back, so later steps never call the model
-    again.
+    again.  An ``Observation`` collects the number of embedded rows while
+    they are written (metric ``rows``).
     """
     spark = chunks.sparkSession
     n_tasks = tasks or spark.sparkContext.defaultParallelism
@@ -169,6 +171,8 @@ def embed_chunks(chunks: DataFrame, embedder, as_of: dt.datetime | Column, batch
         T.StructField("embedding_model", T.StringType())])
     embedded = stamp_embeddings(inputs.mapInPandas(_batched_embedding(embedder, batch_size, adaptive), schema),
                                 embedder.name, as_of)
+    if observation is not None:
+        embedded = embedded.observe(observation, F.count(F.lit(1)).alias("rows"))
     return materialize(embedded, "embedded-chunks") if write_once else embedded
 
 

@@ -20,7 +20,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ragloom.operators import embedding, history, quality
@@ -65,17 +65,18 @@ def ingest_stage(spark: SparkSession, files: DataFrame, root: str, as_of: dt.dat
         fresh.unpersist()
         return bronze
     schema = landing.merge_saved_schema(spark, landing.infer_record_schema(fresh), f"{root}/landing_schema")
-    rejected = landing.quarantine_records(fresh)
-    quarantined = rejected.count()
-    if quarantined:
-        rejected.withColumn("quarantined_at", F.lit(as_of).cast("timestamp")) \
-            .write.mode("append").parquet(f"{root}/quarantine")
-    rows = landing.bronze_rows(fresh, as_of, environment, schema, extra_columns=True)
+    rejected_seen = Observation("quarantined")
+    landing.quarantine_records(fresh).withColumn("quarantined_at", F.lit(as_of).cast("timestamp")) \
+        .observe(rejected_seen, F.count(F.lit(1)).alias("rows")) \
+        .write.mode("append").parquet(f"{root}/quarantine")
+    added = Observation("bronze")
+    rows = landing.bronze_rows(fresh, as_of, environment, schema, extra_columns=True) \
+        .observe(added, F.count(F.lit(1)).alias("rows"))
     bronze = append_evolving(rows, f"{root}/bronze")
     fresh.unpersist()
-    report.quarantined = quarantined
+    report.quarantined = rejected_seen.get["rows"]
+    report.bronze_added = added.get["rows"]
     report.bronze_rows = bronze.count()
-    report.bronze_added = bronze.filter(F.col("ingested_at") == F.lit(as_of)).count()
     return bronze
 
 
@@ -101,10 +102,11 @@ def chunk_stage(spark: SparkSession, bronze: DataFrame, root: str, as_of: dt.dat
         quality.enforce(quality.duplicate_keys(written.filter(F.col("is_current")), "chunk_key", "n_rows"),
                         "repeated chunk keys among current chunks")
 
-    written = publish(next_state, f"{root}/silver", gates=gates)
+    sizes = Observation("silver")
+    written = publish(next_state.observe(sizes, F.count_if("is_current").alias("current"),
+                                         F.count(F.lit(1)).alias("total")), f"{root}/silver", gates=gates)
     report.silver_written = True
-    counts = written.agg(F.count_if("is_current").alias("c"), F.count(F.lit(1)).alias("t")).first()
-    report.silver_current_rows, report.silver_total_rows = counts["c"], counts["t"]
+    report.silver_current_rows, report.silver_total_rows = sizes.get["current"], sizes.get["total"]
     return written
 
 
@@ -128,7 +130,9 @@ def embedding_stage(spark: SparkSession, silver: DataFrame, root: str, initial_g
     if published is not None and work.limit(1).count() == 0 and dropped.limit(1).count() == 0:
         report.notes.append("embeddings unchanged")
         return published
-    fresh = embedding.embed_chunks(work, embedder, as_of, batch_size=batch_size, adaptive=True)
+    embedded = Observation("embedded")
+    fresh = embedding.embed_chunks(work, embedder, as_of, batch_size=batch_size, adaptive=True,
+                                   observation=embedded)
     quality.enforce(quality.invalid_vectors(fresh, dim), "unusable fresh vectors")
     kept = current.join(fresh.select("chunk_key"), "chunk_key", "left_anti") \
         .join(gold.select("chunk_key", "embedding", "embedding_model", "embedded_at"), "chunk_key")
@@ -139,8 +143,9 @@ def embedding_stage(spark: SparkSession, silver: DataFrame, root: str, initial_g
         quality.enforce(quality.invalid_vectors(written, dim).filter(F.col("problem") != "non_finite"),
                         "missing or malformed vectors in gold")
 
-    written = publish(next_state, f"{root}/gold", gates=gates)
-    report.embedded, report.gold_written, report.gold_rows = fresh.count(), True, written.count()
+    sizes = Observation("gold")
+    written = publish(next_state.observe(sizes, F.count(F.lit(1)).alias("rows")), f"{root}/gold", gates=gates)
+    report.embedded, report.gold_written, report.gold_rows = embedded.get["rows"], True, sizes.get["rows"]
     return written
 
 
