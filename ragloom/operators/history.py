@@ -177,7 +177,7 @@ def history_delta(current: DataFrame | None, deliveries: DataFrame,
         return new_rows, None
     first_change = changes.groupBy("record_id").agg(F.min("ingested_at").alias("valid_to"))
     closes = current.filter(F.col("is_current")).select("record_id", "chunk_key", "valid_from") \
-        .join(first_change, "record_id").select("chunk_key", "valid_from", "valid_to")
+        .join(first_change, "record_id").select("record_id", "chunk_key", "valid_from", "valid_to")
     return new_rows, closes
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ragloom.functions.keys import add_document_keys
 from ragloom.operators import answering, history
 from ragloom.sources import landing
 from ragloom.sources.tables import _fs
@@ -74,48 +75,64 @@ def ingest_landing_stream(spark: SparkSession, landing_dir: str, root: str, envi
     return read_stream_table(spark, bronze_root)
 
 
-def read_stream_table(spark: SparkSession, root: str) -> DataFrame | None:
-    """A table written per micro-batch, schema merged across batches."""
+def read_stream_table(spark: SparkSession, root: str, merge_schema: bool = True) -> DataFrame | None:
+    """A table written per micro-batch, schema merged across batches by default."""
     if not _exists(spark, root):
         return None
-    return spark.read.option("mergeSchema", "true").parquet(root).drop("batch_id")
+    return spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(root).drop("batch_id")
 
 
 # ---------------------------------------------------------------------------
 # Chunk history from a stream of deliveries
 # ---------------------------------------------------------------------------
 
+LOG_BUCKETS = 16
+
+
+def log_bucket(n_buckets: int = LOG_BUCKETS):
+    """Hash bucket of a document id; the chunk-history log is partitioned by it."""
+    return F.pmod(F.xxhash64("record_id"), F.lit(n_buckets)).cast("int")
+
+
 def fold_history_log(log: DataFrame) -> DataFrame:
     """The chunk history from its event log of opened rows and closes."""
-    opened = log.filter(F.col("event") == "open").drop("event", "batch_id")
+    opened = log.filter(F.col("event") == "open").drop("event", "batch_id", "bucket")
     closes = log.filter(F.col("event") == "close").select("chunk_key", "valid_from", "valid_to")
     return history.apply_closes(opened, closes)
 
 
 def stream_chunk_history(spark: SparkSession, deliveries_dir: str, schema: T.StructType, root: str,
-                         environment: str = "dev", files_per_batch: int = 1) -> DataFrame:
+                         environment: str = "dev", files_per_batch: int = 1,
+                         n_buckets: int = LOG_BUCKETS) -> DataFrame:
     """Keeps the chunk history up to date from delivery files read as a stream.
 
     Files must arrive in ingestion order and each must hold whole ingestion
     batches; every distinct ``ingested_at`` is one refresh with that as_of.
-    The history is an append-only event log: per micro-batch one write of
-    the rows it opens and the current rows it closes, so nothing is
-    rewritten.  Returns the folded history.
+    The history is an append-only event log, partitioned by a hash bucket of
+    the document id: per micro-batch one write of the rows it opens and the
+    current rows it closes, and the current state is read back only for the
+    buckets of the documents in the micro-batch, so neither the write nor the
+    read grows with the whole history.  Returns the folded history.
     """
     log_root = f"{root}/chunk_log"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        log = read_stream_table(spark, log_root)
-        current = fold_history_log(log).filter(F.col("is_current")) if log is not None else None
+        batch = add_document_keys(batch)
+        log = read_stream_table(spark, log_root, merge_schema=False)
+        current = None
+        if log is not None:
+            touched = batch.select(log_bucket(n_buckets).alias("bucket")).distinct()
+            current = fold_history_log(log.join(touched, "bucket", "left_semi")).filter(F.col("is_current"))
         opened, closes = history.history_delta(current, batch)
         events = opened.withColumn("event", F.lit("open"))
         if closes is not None:
             events = events.unionByName(closes.withColumn("event", F.lit("close")), allowMissingColumns=True)
-        write_batch(events, log_root, batch_id)
+        events.withColumn("bucket", log_bucket(n_buckets)).write.mode("overwrite").partitionBy("bucket") \
+            .parquet(f"{log_root}/batch_id={batch_id}")
 
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(deliveries_dir)
     drain(stream, handle, f"{root}/_checkpoints/{environment}/chunks")
-    return fold_history_log(read_stream_table(spark, log_root))
+    return fold_history_log(read_stream_table(spark, log_root, merge_schema=False)).select(*history.SILVER_COLUMNS)
 
 
 # ---------------------------------------------------------------------------
