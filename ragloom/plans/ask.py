@@ -186,3 +186,16 @@ def embedding_error_rates(spark: SparkSession, table_dir: str) -> DataFrame:
     parsed = responses.withColumn("__p", embedding_vectors(F.col("body"), F.col("status"), F.col("batch_size"))) \
         .select("request_kind", "batch_size", F.col("__p.error").alias("error"))
     return monitoring.embedding_error_rates(parsed)
+
+
+def documents_never_retrieved(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Indexed documents that no request's exact search returned."""
+    return monitoring.documents_never_retrieved(_t(spark, table_dir, "indexed_chunks"),
+                                                nearest_chunks_batch(spark, table_dir))
+
+
+def probe_model_mismatch(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Requests answered from chunks embedded by another model than their question."""
+    return monitoring.probe_model_mismatch(nearest_chunks_batch(spark, table_dir),
+                                           _t(spark, table_dir, "search_probes"),
+                                           _t(spark, table_dir, "indexed_chunks"))

@@ -86,7 +86,7 @@ def chunk_stage(spark: SparkSession, bronze: DataFrame, root: str, as_of: dt.dat
 
     Gate: no chunk key repeats among the current rows.
     """
-    quality.require_columns(bronze, quality.BRONZE_REQUIRED, "bronze")
+    quality.require_columns(bronze, quality.SILVER_REQUIRED, "chunk")
     silver = read_published(spark, f"{root}/silver", merge_schema=False)
     if silver is None:
         next_state = history.refresh_chunks(bronze, as_of)

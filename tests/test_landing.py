@@ -8,7 +8,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from ragloom.models import HashingEmbedder
 from ragloom.operators.quality import GateFailure
@@ -104,6 +103,8 @@ def test_refresh_job_rerun_writes_nothing(spark):
     model = HashingEmbedder("hashing", 16)
     gold, report = refresh_corpus_job(spark, files, root, T0, model)
     assert report.gold_written and gold.count() == report.gold_rows > 0
+    assert (report.bronze_added, report.quarantined) == (6, 0)
+    assert report.silver_current_rows == report.silver_total_rows == report.embedded == report.gold_rows
     again, second = refresh_corpus_job(spark, files, root, T0 + dt.timedelta(days=1), model)
     assert not second.silver_written and not second.gold_written and second.bronze_added == 0
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, gold.collect()))
