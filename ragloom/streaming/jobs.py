@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ragloom.functions.keys import add_document_keys
+from ragloom.functions.time import utc_date
 from ragloom.operators import answering, history
 from ragloom.sources import landing
 from ragloom.sources.tables import _fs
@@ -153,7 +154,7 @@ def stream_ingest_lag(spark: SparkSession, deliveries_dir: str, schema: T.Struct
     out_root = f"{root}/ingest_lag_parts"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        day = F.to_date("ingested_at").alias("ingest_date")
+        day = utc_date("ingested_at").alias("ingest_date")
         lag = F.unix_micros("ingested_at") - F.unix_micros("landed_at")
         totals = batch.groupBy(day).agg(
             F.count(F.lit(1)).alias("n_rows"),
