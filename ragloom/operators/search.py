@@ -100,34 +100,33 @@ def _local_top_k(queries: pd.DataFrame, index: pd.DataFrame, dim: int, exclude_s
     key_rank = np.empty(len(keys), dtype=np.int64)
     key_rank[order_keys] = np.arange(len(keys))
     qids = queries["qid"].to_numpy()
-    ks = queries["k"].to_numpy()
+    ks = np.maximum(queries["k"].to_numpy().astype(np.int64), 0)
+    n = len(keys)
     out_q, out_k, out_s = [], [], []
-    step = max(1, SCORE_CELLS // max(1, len(keys)))
+    step = max(1, SCORE_CELLS // max(1, n))
     for start in range(0, len(q), step):
+        block_k = ks[start:start + step]
         scores = round_half_away(_similarity(q[start:start + step], x, metric))
-        for row in range(scores.shape[0]):
-            qi = start + row
-            k = int(ks[qi])
-            if k <= 0:
-                continue
-            s = scores[row]
-            candidates = np.arange(len(keys))
-            if exclude_self:
-                candidates = candidates[keys != qids[qi]]
-                s = s[candidates]
-            if len(candidates) == 0:
-                continue
-            if len(candidates) > k:
-                threshold = np.partition(s, len(s) - k)[len(s) - k]
-                keep = s >= threshold
-                candidates, s = candidates[keep], s[keep]
-            order = np.lexsort((key_rank[candidates], -s))[:k]
-            out_q.extend([qids[qi]] * len(order))
-            out_k.extend(keys[candidates[order]].tolist())
-            out_s.extend((-s[order] if metric == "l2" else s[order]).tolist())
+        if exclude_self:
+            scores[qids[start:start + step][:, None] == keys[None, :]] = -np.inf
+        widest = int(min(block_k.max(initial=0), n))
+        if widest == 0:
+            continue
+        # every row keeps at least its k best; ties at the k-th score stay candidates
+        threshold = np.partition(scores, n - widest, axis=1)[:, n - widest]
+        rows, cols = np.nonzero((scores >= threshold[:, None]) & np.isfinite(scores))
+        values = scores[rows, cols]
+        order = np.lexsort((key_rank[cols], -values, rows))
+        rows, cols, values = rows[order], cols[order], values[order]
+        first = np.searchsorted(rows, np.arange(len(block_k)))
+        keep = (np.arange(len(rows)) - first[rows]) < block_k[rows]
+        out_q.append(qids[start:start + step][rows[keep]])
+        out_k.append(keys[cols[keep]])
+        out_s.append(-values[keep] if metric == "l2" else values[keep])
     if not out_q:
         return empty
-    return pd.DataFrame({"qid": out_q, "key": out_k, "score": out_s})
+    return pd.DataFrame({"qid": np.concatenate(out_q), "key": np.concatenate(out_k),
+                         "score": np.concatenate(out_s)})
 
 
 def _kernel(dim: int, exclude_self: bool, bucket_ids: bool = False, metric: str = "cosine"):
