@@ -34,7 +34,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 # ---------------------------------------------------------------------------
 
 def landing_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """Landing files as a stream of (file_path, modified_at, size_bytes, body).
+    """Landing files as a stream of (file_id, file_path, modified_at, size_bytes, body).
 
     ``file_path`` is relative to the landing folder.  The file source reads
     every path once, at its first arrival; a file overwritten in place later
@@ -59,7 +59,7 @@ def ingest_landing_stream(spark: SparkSession, landing_dir: str, root: str, envi
     bronze_root, quarantine_root = f"{root}/bronze", f"{root}/quarantine"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        files = batch.withColumn("file_id", F.lit(None).cast("bigint")).cache()
+        files = batch.cache()
         if files.isEmpty():
             files.unpersist()
             return

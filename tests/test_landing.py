@@ -108,3 +108,20 @@ def test_refresh_job_rerun_writes_nothing(spark):
     again, second = refresh_corpus_job(spark, files, root, T0 + dt.timedelta(days=1), model)
     assert not second.silver_written and not second.gold_written and second.bronze_added == 0
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, gold.collect()))
+
+
+def test_refresh_command_over_a_landing_folder(spark, capsys):
+    from ragloom.__main__ import main
+    base = tempfile.mkdtemp(prefix="ragloom-cli-")
+    os.makedirs(f"{base}/landing/raw/2025")
+    with open(f"{base}/landing/raw/2025/a.json", "w") as fh:
+        json.dump([_record(1, content="alpha " * 30), _record(2, content="beta " * 30)], fh)
+    with open(f"{base}/landing/raw/2025/b.json", "w") as fh:
+        json.dump(_record(3, content="gamma " * 30), fh)
+    assert main(["refresh", f"{base}/landing", f"{base}/lake", "--as-of", "2025-06-01T00:00:00+00:00",
+                 "--dim", "16"]) == 0
+    counts = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert counts["bronze_added"] == 3 and counts["gold_rows"] == counts["silver_current_rows"] > 0
+    bronze = spark.read.parquet(f"{base}/lake/bronze")
+    assert sorted(r[0] for r in bronze.select("source_path").distinct().collect()) == ["raw/2025/a.json",
+                                                                                      "raw/2025/b.json"]
