@@ -80,14 +80,14 @@ def _similarity(q: np.ndarray, x: np.ndarray, metric: str) -> np.ndarray:
 
 def _local_top_k(queries: pd.DataFrame, index: pd.DataFrame, dim: int, exclude_self: bool,
                  bucket_ids: bool = False, metric: str = "cosine") -> pd.DataFrame:
-    """Each query's best k rows of this index tile: (qid, key, score).
+    """Each query's best k rows of this index tile: (qid, key, score, k).
 
     ``score`` is the rounded cosine or dot similarity, or for ``l2`` the
     rounded Euclidean distance.
     """
     empty = pd.DataFrame({"qid": pd.Series(dtype=queries["qid"].dtype if len(queries) else "object"),
                           "key": pd.Series(dtype=index["key"].dtype if len(index) else "object"),
-                          "score": pd.Series(dtype="float64")})
+                          "score": pd.Series(dtype="float64"), "k": pd.Series(dtype="int32")})
     if len(queries) == 0 or len(index) == 0:
         return empty
     q = _matrix(queries["vector"], dim, bucket_ids)
@@ -102,7 +102,7 @@ def _local_top_k(queries: pd.DataFrame, index: pd.DataFrame, dim: int, exclude_s
     qids = queries["qid"].to_numpy()
     ks = np.maximum(queries["k"].to_numpy().astype(np.int64), 0)
     n = len(keys)
-    out_q, out_k, out_s = [], [], []
+    out_q, out_k, out_s, out_limit = [], [], [], []
     step = max(1, SCORE_CELLS // max(1, n))
     for start in range(0, len(q), step):
         block_k = ks[start:start + step]
@@ -123,10 +123,11 @@ def _local_top_k(queries: pd.DataFrame, index: pd.DataFrame, dim: int, exclude_s
         out_q.append(qids[start:start + step][rows[keep]])
         out_k.append(keys[cols[keep]])
         out_s.append(-values[keep] if metric == "l2" else values[keep])
+        out_limit.append(block_k[rows[keep]])
     if not out_q:
         return empty
     return pd.DataFrame({"qid": np.concatenate(out_q), "key": np.concatenate(out_k),
-                         "score": np.concatenate(out_s)})
+                         "score": np.concatenate(out_s), "k": np.concatenate(out_limit).astype(np.int32)})
 
 
 def _kernel(dim: int, exclude_self: bool, bucket_ids: bool = False, metric: str = "cosine"):
@@ -164,20 +165,26 @@ def top_k(queries: DataFrame, index: DataFrame, dim: int, *, exclude_self: bool
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     qid_type = queries.schema["qid"].dataType
     key_type = index.schema["key"].dataType
-    schema = T.StructType([T.StructField("qid", qid_type), T.StructField("key", key_type),
-                           T.StructField("score", T.DoubleType())])
     partial = q.groupBy("tile", "block").cogroup(x.groupBy("tile", "block")) \
-        .applyInPandas(_kernel(dim, exclude_self, bucket_ids, metric), schema)
-    return rank_candidates(partial, queries.select("qid", F.col("k").cast("int").alias("k")),
-                           ascending=metric == "l2")
+        .applyInPandas(_kernel(dim, exclude_self, bucket_ids, metric), _candidate_schema(qid_type, key_type))
+    return rank_candidates(partial, ascending=metric == "l2")
 
 
-def rank_candidates(candidates: DataFrame, limits: DataFrame, ascending: bool = False) -> DataFrame:
-    """Global rank per query over local winners: best score first, key asc, rank <= k."""
+def _candidate_schema(qid_type, key_type) -> T.StructType:
+    return T.StructType([T.StructField("qid", qid_type), T.StructField("key", key_type),
+                         T.StructField("score", T.DoubleType()), T.StructField("k", T.IntegerType())])
+
+
+def rank_candidates(candidates: DataFrame, ascending: bool = False) -> DataFrame:
+    """Global rank per query over local winners: best score first, key asc, rank <= k.
+
+    Each candidate carries its query's k, so no join with the queries is
+    needed; a query's window holds at most ``k`` rows per tile.
+    """
     score_order = F.col("score").asc() if ascending else F.col("score").desc()
     order = Window.partitionBy("qid").orderBy(score_order, F.col("key").asc())
     ranked = candidates.withColumn("rank", F.row_number().over(order))
-    return ranked.join(limits, "qid").filter(F.col("rank") <= F.col("k")).select("qid", "rank", "key", "score")
+    return ranked.filter(F.col("rank") <= F.col("k")).select("qid", "rank", "key", "score")
 
 
 def usable(vector, dim: int):
@@ -239,11 +246,9 @@ def _ivf_search(queries: DataFrame, assigned: DataFrame, unit_centroids: np.ndar
     tiles_per_list = max(1, math.ceil(largest / TILE_ROWS))
     q = probed.withColumn("tile", F.explode(F.sequence(F.lit(0), F.lit(tiles_per_list - 1))))
     x = lists.withColumn("tile", F.pmod(F.xxhash64("key"), F.lit(tiles_per_list)).cast("int"))
-    schema = T.StructType([T.StructField("qid", qid_type), T.StructField("key", key_type),
-                           T.StructField("score", T.DoubleType())])
     partial = q.groupBy("list_id", "tile").cogroup(x.groupBy("list_id", "tile")) \
-        .applyInPandas(_kernel(dim, False), schema)
-    return rank_candidates(partial, queries.select("qid", F.col("k").cast("int").alias("k")))
+        .applyInPandas(_kernel(dim, False), _candidate_schema(qid_type, key_type))
+    return rank_candidates(partial)
 
 
 def _keys_by_query(df: DataFrame) -> dict:
