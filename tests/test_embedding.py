@@ -136,3 +136,18 @@ def test_generic_change_feed(spark):
     new = spark.createDataFrame([(1, "a", None), (2, "B", [1.0]), (4, "d", None)], "k int, v string, e array<float>")
     got = {r["k"]: (r["change_type"], r["v"]) for r in change_feed(old, new, "k").collect()}
     assert got == {2: ("update", "B"), 3: ("delete", "c"), 4: ("insert", "d")}
+
+
+class EmptyVectors(HashingEmbedder):
+    """Made-up model that answers with empty vectors."""
+
+    def embed(self, texts):
+        return [[] for _ in texts]
+
+    __call__ = embed
+
+
+def test_empty_vectors_are_rejected_before_writing(spark, small_dir):
+    chunks = _current(spark, small_dir).select(*embedding.CHUNK_COLUMNS)
+    with pytest.raises(Exception, match="expected 32"):
+        embedding.embed_chunks(chunks, EmptyVectors("empty", 32), AS_OF).count()

@@ -130,3 +130,36 @@ def test_three_batch_fixture_counts(spark, medium_dir):
         assert (inserted, expired_n) == (n_inserted, n_expired)
         assert silver.filter("is_current").count() == n_current
         assert silver.count() == n_total
+
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
+T0 = dt.datetime(2025, 1, 1)  # naive UTC: the test process runs with TZ=UTC
+TEXTS = [None, "", "short text", "a" * 51, "b" * 420, "c" * 900, "a" * 51 + " ", "d" * 1300]
+
+delivery = st.tuples(
+    st.integers(0, 2),            # document
+    st.integers(0, 5),            # batch
+    st.sampled_from(TEXTS),       # content
+    st.sampled_from(["hr", "HR", None]),
+    st.sampled_from(["s/1.json", "s/2.json"]),
+)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(delivery, min_size=1, max_size=25))
+def test_replay_property(spark, rows):
+    records = [{"source_file": f"d{doc}.txt", "path": f"x/d{doc}.txt", "category": category, "content": text,
+                "source_path": source, "ingested_at": T0 + dt.timedelta(hours=6 * batch)}
+               for doc, batch, text, category, source in rows]
+    bronze = spark.createDataFrame(
+        [(r["source_file"], r["path"], r["category"], r["content"], r["source_path"], r["ingested_at"])
+         for r in records],
+        "source_file string, path string, category string, content string, source_path string, "
+        "ingested_at timestamp")
+    expected = sorted((r["chunk_key"], r["valid_from"], r["valid_to"], r["is_current"])
+                      for r in _simulate([dict(r) for r in records]))
+    got = sorted(tuple(r) for r in history.replay_chunk_history(bronze)
+                 .select("chunk_key", "valid_from", "valid_to", "is_current").collect())
+    assert got == expected
