@@ -227,7 +227,7 @@ def ivf_lists(index: DataFrame, dim: int, n_lists: int | None = None, seed: int
 
 
 def _ivf_search(queries: DataFrame, assigned: DataFrame, unit_centroids: np.ndarray, dim: int,
-                n_probe: int, key_type, qid_type) -> DataFrame:
+                n_probe: int, key_type, qid_type, exclude_self: bool = False) -> DataFrame:
     """Top-k of every query over the ``n_probe`` lists nearest to it."""
     spark = queries.sparkSession
     shared = spark.sparkContext.broadcast(unit_centroids)
@@ -247,7 +247,7 @@ def _ivf_search(queries: DataFrame, assigned: DataFrame, unit_centroids: np.ndar
     q = probed.withColumn("tile", F.explode(F.sequence(F.lit(0), F.lit(tiles_per_list - 1))))
     x = lists.withColumn("tile", F.pmod(F.xxhash64("key"), F.lit(tiles_per_list)).cast("int"))
     partial = q.groupBy("list_id", "tile").cogroup(x.groupBy("list_id", "tile")) \
-        .applyInPandas(_kernel(dim, False), _candidate_schema(qid_type, key_type))
+        .applyInPandas(_kernel(dim, exclude_self), _candidate_schema(qid_type, key_type))
     return rank_candidates(partial)
 
 
@@ -259,7 +259,7 @@ def _keys_by_query(df: DataFrame) -> dict:
 
 
 def calibrate_probes(queries: DataFrame, index: DataFrame, assigned: DataFrame, unit_centroids: np.ndarray,
-                     dim: int, target_recall: float, sample_size: int) -> int:
+                     dim: int, target_recall: float, sample_size: int, exclude_self: bool = False) -> int:
     """Smallest number of probed lists whose recall meets ``target_recall``.
 
     Recall is measured on a sample of queries (the ``sample_size`` with the
@@ -270,14 +270,15 @@ def calibrate_probes(queries: DataFrame, index: DataFrame, assigned: DataFrame,
     """
     n_lists = unit_centroids.shape[0]
     sample = queries.orderBy(F.xxhash64("qid"), "qid").limit(sample_size).cache()
-    exact = _keys_by_query(top_k(sample, index, dim))
+    exact = _keys_by_query(top_k(sample, index, dim, exclude_self=exclude_self))
     if not exact:
         sample.unpersist()
         return 1
     n_probe = 1
     key_type, qid_type = index.schema["key"].dataType, queries.schema["qid"].dataType
     while n_probe < n_lists:
-        found = _keys_by_query(_ivf_search(sample, assigned, unit_centroids, dim, n_probe, key_type, qid_type))
+        found = _keys_by_query(_ivf_search(sample, assigned, unit_centroids, dim, n_probe, key_type, qid_type,
+                                           exclude_self))
         recall = float(np.mean([len(keys & found.get(q, set())) / len(keys) for q, keys in exact.items()]))
         if recall >= target_recall:
             break
@@ -287,22 +288,25 @@ def calibrate_probes(queries: DataFrame, index: DataFrame, assigned: DataFrame,
 
 
 def approx_top_k(queries: DataFrame, index: DataFrame, dim: int, n_probe: int | None = None,
-                 n_lists: int | None = None, target_recall: float = 0.95, sample_size: int = 200) -> DataFrame:
+                 n_lists: int | None = None, target_recall: float = 0.95, sample_size: int = 200,
+                 exclude_self: bool = False) -> DataFrame:
     """Approximate top-k: scores only the lists nearest each query (IVF).
 
     Scores of returned pairs are exact; only candidates outside the probed
     lists can be missed.  Without ``n_probe`` the number of probed lists is
     calibrated on a query sample to reach ``target_recall`` (see
     ``calibrate_probes``).  The centroid matrix (``n_lists x dim``) is the
-    only broadcast, and its size follows from ``n_lists``.
+    only broadcast, and its size follows from ``n_lists``.  With
+    ``exclude_self`` it serves as an approximate all-pairs neighbour join.
     """
     assigned, centroids = ivf_lists(index, dim, n_lists)
     unit_centroids = centroids / np.maximum(np.linalg.norm(centroids, axis=1, keepdims=True), 1e-300)
     if n_probe is None:
-        n_probe = calibrate_probes(queries, index, assigned, unit_centroids, dim, target_recall, sample_size)
+        n_probe = calibrate_probes(queries, index, assigned, unit_centroids, dim, target_recall, sample_size,
+                                   exclude_self)
     n_probe = max(1, min(unit_centroids.shape[0], n_probe))
     return _ivf_search(queries, assigned, unit_centroids, dim, n_probe, index.schema["key"].dataType,
-                       queries.schema["qid"].dataType)
+                       queries.schema["qid"].dataType, exclude_self)
 
 
 TOKEN_REGEX = r"[\p{L}\p{Nd}]+"

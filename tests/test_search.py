@@ -130,3 +130,21 @@ def test_other_metrics_match_brute_force(spark, metric):
             scored.append((float(search.round_half_away(np.array([value]))[0]), key))
         scored.sort(key=lambda t: (-t[0], t[1]))
         assert got[qid] == [key for _, key in scored[:4]]
+
+
+def test_approximate_self_join_skips_own_id(spark):
+    rng = np.random.default_rng(21)
+    centers = rng.normal(size=(6, 8))
+    points = np.vstack([c + 0.2 * rng.normal(size=(40, 8)) for c in centers]).astype(np.float32)
+    rows = [(i, v.tolist()) for i, v in enumerate(points)]
+    qdf = spark.createDataFrame([(i, v, 3) for i, v in rows], "qid bigint, vector array<float>, k int")
+    idf = spark.createDataFrame(rows, "key bigint, vector array<float>")
+    approx = search.approx_top_k(qdf, idf, 8, exclude_self=True).collect()
+    assert all(r["qid"] != r["key"] for r in approx)
+    exact = {}
+    for r in search.top_k(qdf, idf, 8, exclude_self=True).collect():
+        exact.setdefault(r["qid"], set()).add(r["key"])
+    found = {}
+    for r in approx:
+        found.setdefault(r["qid"], set()).add(r["key"])
+    assert np.mean([len(exact[q] & found.get(q, set())) / len(exact[q]) for q in exact]) >= 0.9
