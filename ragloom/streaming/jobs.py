@@ -102,34 +102,77 @@ def fold_history_log(log: DataFrame) -> DataFrame:
     return history.apply_closes(opened, closes)
 
 
+def _batch_ids(spark: SparkSession, root: str) -> list[int]:
+    """Micro-batch ids that have an output folder under ``root``."""
+    from ragloom.sources.tables import _fs
+    fs, hroot = _fs(spark, root)
+    if not fs.exists(hroot):
+        return []
+    ids = []
+    for status in fs.listStatus(hroot):
+        name = status.getPath().getName()
+        if name.startswith("batch_id=") and fs.exists(
+                spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            ids.append(int(name.split("=", 1)[1]))
+    return sorted(ids)
+
+
+def _current_rows(spark: SparkSession, root: str, before: int, buckets: DataFrame | None) -> DataFrame | None:
+    """Current history rows before micro-batch ``before``, for the given buckets.
+
+    Starts from the newest snapshot of current rows older than ``before`` and
+    folds only the log batches written after it.
+    """
+    snapshots = [b for b in _batch_ids(spark, f"{root}/chunk_current") if b < before]
+    start = snapshots[-1] if snapshots else -1
+    parts = []
+    if snapshots:
+        parts.append(spark.read.parquet(f"{root}/chunk_current/batch_id={start}").withColumn("event", F.lit("open")))
+    if _exists(spark, f"{root}/chunk_log"):
+        log = spark.read.parquet(f"{root}/chunk_log")
+        parts.append(log.filter((F.col("batch_id") > F.lit(start)) & (F.col("batch_id") < F.lit(before)))
+                     .drop("batch_id"))
+    if not parts:
+        return None
+    events = parts[0]
+    for part in parts[1:]:
+        events = events.unionByName(part, allowMissingColumns=True)
+    if buckets is not None:
+        events = events.join(buckets, "bucket", "left_semi")
+    return fold_history_log(events).filter(F.col("is_current"))
+
+
 def stream_chunk_history(spark: SparkSession, deliveries_dir: str, schema: T.StructType, root: str,
                          environment: str = "dev", files_per_batch: int = 1,
-                         n_buckets: int = LOG_BUCKETS) -> DataFrame:
+                         n_buckets: int = LOG_BUCKETS, snapshot_every: int = 10) -> DataFrame:
     """Keeps the chunk history up to date from delivery files read as a stream.
 
     Files must arrive in ingestion order and each must hold whole ingestion
     batches; every distinct ``ingested_at`` is one refresh with that as_of.
     The history is an append-only event log, partitioned by a hash bucket of
     the document id: per micro-batch one write of the rows it opens and the
-    current rows it closes, and the current state is read back only for the
-    buckets of the documents in the micro-batch, so neither the write nor the
-    read grows with the whole history.  Returns the folded history.
+    current rows it closes.  Every ``snapshot_every`` micro-batches the current
+    rows are also written as a snapshot, so a micro-batch reads the newest
+    snapshot plus the few log batches after it, and only for the buckets of
+    its documents.  Returns the folded history.
     """
     log_root = f"{root}/chunk_log"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = add_document_keys(batch)
-        log = read_stream_table(spark, log_root, merge_schema=False)
-        current = None
-        if log is not None:
-            touched = batch.select(log_bucket(n_buckets).alias("bucket")).distinct()
-            current = fold_history_log(log.join(touched, "bucket", "left_semi")).filter(F.col("is_current"))
+        touched = batch.select(log_bucket(n_buckets).alias("bucket")).distinct()
+        current = _current_rows(spark, root, batch_id, touched)
         opened, closes = history.history_delta(current, batch)
         events = opened.withColumn("event", F.lit("open"))
         if closes is not None:
             events = events.unionByName(closes.withColumn("event", F.lit("close")), allowMissingColumns=True)
         events.withColumn("bucket", log_bucket(n_buckets)).write.mode("overwrite").partitionBy("bucket") \
             .parquet(f"{log_root}/batch_id={batch_id}")
+        if (batch_id + 1) % snapshot_every == 0:
+            snapshot = _current_rows(spark, root, batch_id + 1, None)
+            if snapshot is not None:
+                snapshot.withColumn("bucket", log_bucket(n_buckets)).write.mode("overwrite") \
+                    .partitionBy("bucket").parquet(f"{root}/chunk_current/batch_id={batch_id}")
 
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(deliveries_dir)
     drain(stream, handle, f"{root}/_checkpoints/{environment}/chunks")

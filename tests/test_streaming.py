@@ -49,12 +49,12 @@ def test_chunk_stream_equals_replay_across_restarts(spark):
     for i, path in enumerate(files[:3]):
         os.link(path, f"{incoming}/p{i:03d}.parquet")
         os.utime(f"{incoming}/p{i:03d}.parquet", (1_000_000 + i, 1_000_000 + i))
-    jobs.stream_chunk_history(spark, incoming, deliveries.schema, root)
+    jobs.stream_chunk_history(spark, incoming, deliveries.schema, root, snapshot_every=2)
     for i, path in enumerate(files[3:], start=3):
         os.link(path, f"{incoming}/p{i:03d}.parquet")
         os.utime(f"{incoming}/p{i:03d}.parquet", (1_000_000 + i, 1_000_000 + i))
-    streamed = jobs.stream_chunk_history(spark, incoming, deliveries.schema, root)
-    rerun = jobs.stream_chunk_history(spark, incoming, deliveries.schema, root)
+    streamed = jobs.stream_chunk_history(spark, incoming, deliveries.schema, root, snapshot_every=2)
+    rerun = jobs.stream_chunk_history(spark, incoming, deliveries.schema, root, snapshot_every=2)
     replayed = history.replay_chunk_history(deliveries)
     cols = history.SILVER_COLUMNS
     assert sorted(map(tuple, streamed.select(*cols).collect())) == sorted(map(tuple, replayed.select(*cols).collect()))
