@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ragloom.operators import embedding, history, quality
 from ragloom.sources import landing
-from ragloom.sources.tables import append_evolving, publish, read_published
+from ragloom.sources.tables import append_evolving, path_exists, publish, read_published
 
 
 @dataclass
@@ -45,9 +45,7 @@ class RefreshReport:
 
 
 def _read_bronze(spark: SparkSession, root: str) -> DataFrame | None:
-    from ragloom.sources.tables import _fs
-    fs, path = _fs(spark, f"{root}/bronze")
-    if not fs.exists(path):
+    if not path_exists(spark, f"{root}/bronze"):
         return None
     return spark.read.option("mergeSchema", "true").parquet(f"{root}/bronze")
 

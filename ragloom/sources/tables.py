@@ -40,22 +40,40 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
 
 
 def _fs(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path`` (local, HDFS or object store) and the path."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _committed_versions(spark: SparkSession, root: str) -> list[int]:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the cluster file system."""
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def committed_subfolders(spark: SparkSession, root: str, prefix: str) -> list[int]:
+    """Numbers ``n`` of the subfolders ``<prefix><n>`` of ``root`` whose write committed.
+
+    A Spark write creates ``_SUCCESS`` last, so an interrupted write is never
+    listed.
+    """
     fs, hroot = _fs(spark, root)
     if not fs.exists(hroot):
         return []
-    versions = []
+    jvm = spark.sparkContext._jvm
+    found = []
     for status in fs.listStatus(hroot):
         name = status.getPath().getName()
-        match = re.fullmatch(r"v(\d+)", name)
-        if match and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            versions.append(int(match.group(1)))
-    return sorted(versions)
+        suffix = name[len(prefix):]
+        if name.startswith(prefix) and suffix.isdigit() and fs.exists(
+                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            found.append(int(suffix))
+    return sorted(found)
+
+
+def _committed_versions(spark: SparkSession, root: str) -> list[int]:
+    return committed_subfolders(spark, root, "v")
 
 
 def read_published(spark: SparkSession, root: str, merge_schema: bool = True) -> DataFrame | None:

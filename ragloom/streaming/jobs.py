@@ -18,17 +18,12 @@ from ragloom.functions.keys import add_document_keys
 from ragloom.functions.time import utc_date
 from ragloom.operators import answering, history
 from ragloom.sources import landing
-from ragloom.sources.tables import _fs
+from ragloom.sources.tables import committed_subfolders, path_exists
 from ragloom.streaming import drain, write_batch
 
 UTC = dt.timezone.utc
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
-    return fs.exists(hpath)
-
-
 # ---------------------------------------------------------------------------
 # Landing files to bronze
 # ---------------------------------------------------------------------------
@@ -78,7 +73,7 @@ def ingest_landing_stream(spark: SparkSession, landing_dir: str, root: str, envi
 
 def read_stream_table(spark: SparkSession, root: str, merge_schema: bool = True) -> DataFrame | None:
     """A table written per micro-batch, schema merged across batches by default."""
-    if not _exists(spark, root):
+    if not path_exists(spark, root):
         return None
     return spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(root).drop("batch_id")
 
@@ -103,18 +98,8 @@ def fold_history_log(log: DataFrame) -> DataFrame:
 
 
 def _batch_ids(spark: SparkSession, root: str) -> list[int]:
-    """Micro-batch ids that have an output folder under ``root``."""
-    from ragloom.sources.tables import _fs
-    fs, hroot = _fs(spark, root)
-    if not fs.exists(hroot):
-        return []
-    ids = []
-    for status in fs.listStatus(hroot):
-        name = status.getPath().getName()
-        if name.startswith("batch_id=") and fs.exists(
-                spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
+    """Micro-batch ids with a committed output folder under ``root``."""
+    return committed_subfolders(spark, root, "batch_id=")
 
 
 def _current_rows(spark: SparkSession, root: str, before: int, buckets: DataFrame | None) -> DataFrame | None:
@@ -128,7 +113,7 @@ def _current_rows(spark: SparkSession, root: str, before: int, buckets: DataFram
     parts = []
     if snapshots:
         parts.append(spark.read.parquet(f"{root}/chunk_current/batch_id={start}").withColumn("event", F.lit("open")))
-    if _exists(spark, f"{root}/chunk_log"):
+    if path_exists(spark, f"{root}/chunk_log"):
         log = spark.read.parquet(f"{root}/chunk_log")
         parts.append(log.filter((F.col("batch_id") > F.lit(start)) & (F.col("batch_id") < F.lit(before)))
                      .drop("batch_id"))
