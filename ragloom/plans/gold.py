@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ragloom.models import HashingEmbedder
-from ragloom.operators import embedding, history, monitoring, quality
+from ragloom.operators import embedding, history, monitoring, quality, versions
 from ragloom.operators.embedding import DEFAULT_MODEL
 from ragloom.sources.tables import read_table
 
@@ -109,3 +109,10 @@ def gold_change_feed(spark: SparkSession, table_dir: str, model: str = DEFAULT_M
 def sync_index(spark: SparkSession, table_dir: str) -> DataFrame:
     """The searchable vector table built from the stored vectors (first sync)."""
     return embedding.sync_index(_gold(spark, table_dir), None)
+
+
+def stale_vector_age(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Outdated stored vectors per model and how long they have lagged."""
+    bronze = read_table(spark, table_dir, "policy_deliveries")
+    return monitoring.stale_vector_age(_gold(spark, table_dir), versions.latest_versions(bronze),
+                                       history.newest_ingestion(bronze))
