@@ -6,6 +6,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ["policy_deliveries", "landing_files", "indexed_chunks", "ask_requests", "question_presets",
@@ -27,7 +28,7 @@ def _norm(value):
         return None
     if isinstance(value, float):
         if math.isnan(value):
-            return "nan"
+            return None  # toPandas turns a NULL in an integer column into NaN
         return round(value, 6)
     if isinstance(value, pd.Timestamp):
         if value is pd.NaT:
@@ -40,8 +41,10 @@ def _norm(value):
         return value.isoformat()
     if isinstance(value, dict):
         return tuple((k, _norm(v)) for k, v in value.items())
-    if hasattr(value, "tolist") and not isinstance(value, str):
+    if isinstance(value, np.ndarray):
         return tuple(_norm(v) for v in value.tolist())
+    if isinstance(value, np.generic):
+        return _norm(value.item())
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     try:
