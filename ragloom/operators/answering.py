@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from ragloom.functions.replies import answer_text
 from ragloom.functions.text import strip_whitespace
 from ragloom.operators import search
+from ragloom.session import ship_package
 from ragloom.sources.tables import materialize
 
 DEFAULT_K = 3
@@ -203,6 +204,7 @@ def generate_answers(prompts: DataFrame, generator: Callable[[str], str], tasks:
             yield pd.DataFrame({"request_id": frame["request_id"], "response": responses, "error": errors})
 
     spark = prompts.sparkSession
+    ship_package(spark)
     n_tasks = tasks or spark.sparkContext.defaultParallelism
     generated = prompts.select("request_id", "prompt").repartition(n_tasks, "request_id") \
         .mapInPandas(run, "request_id bigint, response string, error string")
@@ -336,6 +338,7 @@ def embed_questions(requests: DataFrame, presets: DataFrame, embedder, tasks: in
                                 "embedding": vectors, "embedding_model": name, "error": errors})
 
     spark = requests.sparkSession
+    ship_package(spark)
     n_tasks = tasks or spark.sparkContext.defaultParallelism
     schema = T.StructType([T.StructField("request_id", T.LongType()), T.StructField("question", T.StringType()),
                            T.StructField("embedding", T.ArrayType(T.FloatType())),

@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from ragloom.models import embed_adaptive
 from ragloom.operators.chunking import CHUNK_COLUMNS
 from ragloom.operators.quality import EMBEDDING_DIM
+from ragloom.session import ship_package
 from ragloom.sources.tables import materialize
 
 GOLD_COLUMNS = CHUNK_COLUMNS + ["embedding", "embedding_model", "embedded_at"]
@@ -164,6 +165,7 @@ def embed_chunks(chunks: DataFrame, embedder, as_of: dt.datetime | Column, batch
     they are written (metric ``rows``).
     """
     spark = chunks.sparkSession
+    ship_package(spark)
     n_tasks = tasks or spark.sparkContext.defaultParallelism
     inputs = chunks.select(*CHUNK_COLUMNS).repartition(n_tasks, "chunk_key")
     schema = T.StructType(inputs.schema.fields + [

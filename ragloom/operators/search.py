@@ -32,6 +32,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ragloom.session import ship_package
+
 TILE_ROWS = 50_000
 MIN_TILE_ROWS = 4_000
 BLOCK_ROWS = 20_000
@@ -153,6 +155,7 @@ def top_k(queries: DataFrame, index: DataFrame, dim: int, *, exclude_self: bool
     the Euclidean distance and ranks ascend.  All three rank unit vectors
     alike.
     """
+    ship_package(queries.sparkSession)
     if tiles is None:
         tiles = index_tiles(index.count(), queries.sparkSession.sparkContext.defaultParallelism)
     if blocks is None:
@@ -230,6 +233,7 @@ def _ivf_search(queries: DataFrame, assigned: DataFrame, unit_centroids: np.ndar
                 n_probe: int, key_type, qid_type, exclude_self: bool = False) -> DataFrame:
     """Top-k of every query over the ``n_probe`` lists nearest to it."""
     spark = queries.sparkSession
+    ship_package(spark)
     shared = spark.sparkContext.broadcast(unit_centroids)
 
     @F.pandas_udf(T.ArrayType(T.IntegerType()))

@@ -56,3 +56,43 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/ragloom/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes this package importable in the Python workers of the executors.
+
+    Operators that run Python on executors (model calls, the scoring kernel)
+    call this before building their plan.  An installed package is left to
+    the cluster's environment; a source checkout is zipped once per Spark
+    application and added with ``addPyFile``, which serves it to every
+    executor.
+    """
+    import io
+    import os
+    import zipfile
+
+    import ragloom
+
+    context = spark.sparkContext
+    key = context.applicationId
+    if key in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(ragloom.__file__))
+    if "site-packages" in package_dir or "dist-packages" in package_dir:
+        _SHIPPED.add(key)
+        return
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
+        for folder, _, names in os.walk(package_dir):
+            for name in names:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    archive.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    target = os.path.join(tempfile.mkdtemp(prefix="ragloom-package-"), "ragloom.zip")
+    with open(target, "wb") as out:
+        out.write(buffer.getvalue())
+    context.addPyFile(target)
+    _SHIPPED.add(key)
