@@ -49,3 +49,17 @@ def test_decisions_ignore_case_and_leading_space(spark):
         ("conditional - see a.txt", t), ("Maybe", t), ("Allowedly", t)], "answer string, received_at timestamp")
     got = {r["decision"]: r["n_answers"] for r in monitoring.answer_decision_counts(answers).collect()}
     assert got == {"Not allowed": 1, "Allowed": 2, "Not found": 1, "Conditional": 1, "Other": 1}
+
+
+def test_compaction_bounds_files_and_rows(spark, medium_dir):
+    import math
+
+    from pyspark.sql import functions as F
+
+    from ragloom.plans import refresh
+    compacted = refresh.compact_deliveries(spark, medium_dir, rows_per_file=100)
+    original = spark.read.parquet(f"{medium_dir}/policy_deliveries.parquet")
+    per_file = compacted.groupBy(F.input_file_name()).count().collect()
+    assert len(per_file) <= math.ceil(original.count() / 100)
+    assert max(r["count"] for r in per_file) <= 100
+    assert compacted.exceptAll(original).count() == 0 and original.exceptAll(compacted).count() == 0
