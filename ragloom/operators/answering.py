@@ -222,7 +222,9 @@ def answer_questions(requests: DataFrame, presets: DataFrame, probes: DataFrame,
     The refresh tables are only read.
     """
     questions = resolve_questions(requests, presets)
-    hits = request_hits(requests, probes, index, dim, default_k)
+    # The search is the costly step and feeds both the prompts and the
+    # sources, so its hits are written once and read back.
+    hits = materialize(request_hits(requests, probes, index, dim, default_k), "request-hits")
     contexts = assemble_context(hits)
     generated = generate_answers(build_prompts(contexts, questions, instructions), generator)
     replies = generated.withColumn("__parsed", answer_text(F.col("response"))) \
