@@ -203,7 +203,9 @@ def refresh_embeddings(current: DataFrame, gold: DataFrame, embedder, as_of: dt.
     dim = dim or embedder.dim
     work = chunks_to_embed(current, gold, model, dim)
     fresh = embed_chunks(work, embedder, as_of, batch_size=batch_size, adaptive=adaptive)
-    kept = current.join(work.select("chunk_key"), "chunk_key", "left_anti") \
+    # the written fresh rows carry exactly the selected keys; reading them back
+    # avoids recomputing the work selection
+    kept = current.join(fresh.select("chunk_key"), "chunk_key", "left_anti") \
         .join(gold.select("chunk_key", "embedding", "embedding_model", "embedded_at"), "chunk_key")
     return kept.select(*GOLD_COLUMNS).unionByName(fresh)
 
