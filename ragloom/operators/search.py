@@ -10,8 +10,9 @@ winners.  No pair ever leaves the task, no side passes through the driver,
 and group sizes are bounded by the tile and block sizes chosen from the row
 counts, so a hot query or a large index only adds groups.
 
-Scores are cosine similarities in double, rounded half away from zero to six
-decimals; ties rank by the index key ascending.  Zero-norm vectors never
+Scores are cosine similarities in double (dot product or Euclidean distance
+on request), rounded half away from zero to six decimals; ties rank by the
+index key ascending.  Zero-norm vectors never
 match.  Payload columns are joined back after ranking, so the shuffles carry
 keys, vectors and scores only.
 
