@@ -67,8 +67,8 @@ def ship_package(spark: SparkSession) -> None:
     Operators that run Python on executors (model calls, the scoring kernel)
     call this before building their plan.  An installed package is left to
     the cluster's environment; a source checkout is zipped once per Spark
-    application and added with ``addPyFile``, which serves it to every
-    executor.
+    application into the shared checkpoint folder and added with
+    ``addPyFile``, which serves it to every executor.
     """
     import io
     import os
@@ -91,8 +91,13 @@ def ship_package(spark: SparkSession) -> None:
                 if name.endswith((".py", ".sql")):
                     full = os.path.join(folder, name)
                     archive.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    target = os.path.join(tempfile.mkdtemp(prefix="ragloom-package-"), "ragloom.zip")
-    with open(target, "wb") as out:
-        out.write(buffer.getvalue())
+    target = f"{scratch_path(spark, 'package')}/ragloom.zip"
+    jvm = context._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    out = path.getFileSystem(context._jsc.hadoopConfiguration()).create(path, False)
+    try:
+        out.write(bytearray(buffer.getvalue()))
+    finally:
+        out.close()
     context.addPyFile(target)
     _SHIPPED.add(key)
