@@ -30,7 +30,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
-from ragloom.llm.tables import groups, lists, shuffle_partitions, stage, unpack
+from ragloom.llm.tables import groups, lists, packed, shuffle_partitions, stage, unpack
 from ragloom.llm.texts import Prefix, mix, slices
 
 LENGTH = 50
@@ -96,7 +96,7 @@ def _parse(buckets: int, length: int, window: int):
             names = ["doc", "text_key", "span"] if settled else list(_SENT)
             for at in range(0, len(kept), 64):
                 some = kept[at:at + 64]
-                blobs = [pa.array([values[k][rows[cuts[b]:cuts[b + 1]]].tobytes() if k in names else b"" for b in some], pa.binary()) for k in _SENT]
+                blobs = [pa.array([packed(values[k][rows[cuts[b]:cuts[b + 1]]]) if k in names else b"" for b in some], pa.binary()) for k in _SENT]
                 yield pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), pa.array([settled] * len(some)), *blobs], ["bucket", "settled", *_SENT])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,8 +178,8 @@ def _send_strings(buckets: int, length: int):
                     kept = [(b, rows[cuts[b]:cuts[b + 1]]) for b in range(buckets) if cuts[b] < cuts[b + 1]]
                     yield pa.RecordBatch.from_arrays([
                         pa.array([b for b, _ in kept], pa.int32()), pa.array([settled] * len(kept), pa.bool_()),
-                        pa.array([b"" if settled else flat[r].tobytes() for _, r in kept], pa.binary()),
-                        *(pa.array([x[r].tobytes() for _, r in kept], pa.binary()) for x in (doc, key, span)),
+                        pa.array([b"" if settled else packed(flat[r]) for _, r in kept], pa.binary()),
+                        *(pa.array([packed(x[r]) for _, r in kept], pa.binary()) for x in (doc, key, span)),
                     ], ["bucket", "settled", "strings", "doc", "text_key", "span"])
     return run
 

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 
 from ragloom.session import scratch_path, ship_package
@@ -57,9 +58,14 @@ def groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[object
         yield current, pa.Table.from_batches(held)
 
 
+def packed(values: np.ndarray) -> bytes:
+    """A numpy array as compressed bytes, for a binary column."""
+    return zstandard.compress(np.ascontiguousarray(values), 1) if values.size else b""
+
+
 def unpack(table: pa.Table, column: str, dtype: type) -> np.ndarray:
-    """The packed numpy values of a binary column, over all rows in order."""
-    return np.frombuffer(b"".join(table[column].to_pylist()), dtype)
+    """The arrays that :func:`packed` put in a binary column, over all rows in order."""
+    return np.frombuffer(b"".join(zstandard.decompress(b) if b else b for b in table[column].to_pylist()), dtype)
 
 
 def lists(values: np.ndarray, starts: np.ndarray) -> pa.Array:
