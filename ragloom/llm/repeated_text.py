@@ -39,6 +39,7 @@ WINDOW = 20
 FLUSH = 1 << 20
 _SENT = {"trigger": np.uint64, "phrase": np.uint64, "doc": np.int64, "text_key": np.int64, "span": np.int64}
 _SPANS = "doc long, text_key long, repeated array<long>, open array<long>"
+_REPLY = {"doc": np.int64, "text_key": np.int64, "span": np.int64, "repeated": bool}
 
 
 def phrases(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH, window: int = WINDOW) -> tuple[np.ndarray, ...]:
@@ -116,25 +117,44 @@ def _parse(buckets: int, length: int, window: int):
     return run
 
 
-def _by_text(doc: np.ndarray, key: np.ndarray, span: np.ndarray, repeated: np.ndarray) -> pa.RecordBatch:
+def _reply(buckets: int, *values: np.ndarray) -> pa.RecordBatch:
+    """What a task found out, packed for the tasks that gather it by text."""
+    home = (mix(values[0].view(np.uint64) ^ values[1].view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(home, kind="stable")
+    cuts = np.searchsorted(home[order], np.arange(buckets + 1))
+    kept = np.flatnonzero(np.diff(cuts))
+    blobs = [pa.array([packed(v[order[cuts[b]:cuts[b + 1]]]) for b in kept], pa.binary()) for v in values]
+    return pa.RecordBatch.from_arrays([pa.array(kept.astype(np.int32)), *blobs], ["home", *_REPLY])
+
+
+def _by_text(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per text, with its repeated and its open spans."""
-    order = np.lexsort((span, key, doc))
-    doc, key, span, repeated = doc[order], key[order], span[order], repeated[order]
-    new = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (key[1:] != key[:-1]))) if len(doc) else np.zeros(0, np.int64)
-    ends = np.append(new, len(doc))
-    columns = [lists(span[which], np.append(0, np.cumsum(which))[ends]) for which in (repeated, ~repeated)]
-    return pa.RecordBatch.from_arrays([pa.array(doc[new]), pa.array(key[new]), *columns], ["doc", "text_key", "repeated", "open"])
+    for _, table in groups(batches, "home"):
+        doc, key, span, repeated = (unpack(table, name, kind) for name, kind in _REPLY.items())
+        order = np.lexsort((span, key, doc))
+        doc, key, span, repeated = doc[order], key[order], span[order], repeated[order]
+        new = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (key[1:] != key[:-1])))
+        ends = np.append(new, len(doc))
+        columns = [lists(span[which], np.append(0, np.cumsum(which))[ends]) for which in (repeated, ~repeated)]
+        yield pa.RecordBatch.from_arrays([pa.array(doc[new]), pa.array(key[new]), *columns], ["doc", "text_key", "repeated", "open"])
+
+
+def _gathered(sent: DataFrame, match, buckets: int) -> DataFrame:
+    """Runs ``match`` on each bucket of ``sent`` and brings its replies together by text."""
+    replies = sent.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(match, "home int, " + ", ".join(f"{k} binary" for k in _REPLY))
+    return replies.repartition(buckets, "home").sortWithinPartitions("home").mapInArrow(_by_text, _SPANS)
 
 
-def _match_phrases(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, table in groups(batches, "bucket"):
-        settled = table.filter(table["settled"])
-        yield _by_text(*(unpack(settled, k, np.int64) for k in ("doc", "text_key", "span")), np.ones(len(unpack(settled, "doc", np.int64)), bool))
-        asked = table.filter(pc.invert(table["settled"]))
-        trigger, phrase, doc, key, span = (unpack(asked, k, t) for k, t in _SENT.items())
-        repeated, open_ = settle(trigger, phrase, doc)
-        told = repeated | open_
-        yield _by_text(doc[told], key[told], span[told], repeated[told])
+def _match_phrases(buckets: int):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, table in groups(batches, "bucket"):
+            settled = [unpack(table.filter(table["settled"]), k, np.int64) for k in ("doc", "text_key", "span")]
+            asked = table.filter(pc.invert(table["settled"]))
+            trigger, phrase, doc, key, span = (unpack(asked, k, t) for k, t in _SENT.items())
+            repeated, open_ = settle(trigger, phrase, doc)
+            told = repeated | open_
+            yield _reply(buckets, *(np.concatenate([x, y[told]]) for x, y in zip(settled, (doc, key, span))), np.append(np.ones(len(settled[0]), bool), repeated[told]))
+    return run
 
 
 def _owners(strings: np.ndarray, doc: np.ndarray) -> np.ndarray:
@@ -184,7 +204,7 @@ def _send_strings(buckets: int, length: int):
     return run
 
 
-def _match_strings(length: int):
+def _match_strings(buckets: int, length: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, table in groups(batches, "bucket"):
             told = []
@@ -194,7 +214,7 @@ def _match_strings(length: int):
                 held = np.ones(len(doc), bool) if settled else _owners(unpack(part, "strings", f"S{length}"), doc)
                 told.append((doc[held], key[held], span[held]))
             doc, key, span = map(np.concatenate, zip(*told))
-            yield _by_text(doc, key, span, np.ones(len(doc), bool))
+            yield _reply(buckets, doc, key, span, np.ones(len(doc), bool))
     return run
 
 
@@ -248,12 +268,12 @@ def remove_repeated_text(documents: DataFrame, length: int = LENGTH, window: int
     long_enough = docs.where(F.octet_length("text") >= length)
     sent = long_enough.select("doc", "text_key", "text").mapInArrow(
         _parse(buckets, length, window), "bucket int, settled boolean, " + ", ".join(f"{k} binary" for k in _SENT))
-    parsed = stage(sent.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(_match_phrases, _SPANS), "phrases")
+    parsed = stage(_gathered(sent, _match_phrases(buckets), buckets), "phrases")
 
-    open_spans = parsed.where(F.size("open") > 0).groupBy("doc", "text_key").agg(F.flatten(F.collect_list("open")).alias("open"))
+    open_spans = parsed.where(F.size("open") > 0).select("doc", "text_key", "open")
     strings = long_enough.join(open_spans, ["doc", "text_key"]).select("doc", "text_key", "text", "open").mapInArrow(
         _send_strings(buckets, length), "bucket int, settled boolean, strings binary, doc binary, text_key binary, span binary")
-    matched = stage(strings.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(_match_strings(length), _SPANS), "strings")
+    matched = stage(_gathered(strings, _match_strings(buckets, length), buckets), "strings")
 
     repeated = parsed.where(F.size("repeated") > 0).union(matched).groupBy("doc", "text_key").agg(F.flatten(F.collect_list("repeated")).alias("repeated"))
     return docs.join(repeated, ["doc", "text_key"], "left").select("doc_id", "text", "repeated").mapInArrow(
