@@ -38,21 +38,33 @@ def link_groups(members: DataFrame, near: Callable[[Column, Column], Column], ve
 
     ``members`` has ``bucket``, ``node`` and ``sketch``; ``near`` rules out
     pairs by their sketches, and ``verify`` keeps the pairs (a, b) that are
-    similar.  First each member meets the least of its bucket, which joins
-    large groups with few comparisons.  Then members of different components
-    in one bucket meet each other, so no link between components is missed.
+    similar.  First each member meets the least of its bucket, then the greatest
+    unless they are connected by now; that joins large groups with few
+    comparisons.  At last members of different components in one bucket meet
+    each other, so no link between components is missed.
     """
-    least = members.groupBy("bucket").agg(F.min_by(F.struct("node", "sketch"), "node").alias("first"))
-    stars = (members.join(least, "bucket").where(F.col("node") > F.col("first.node")).where(near(F.col("first.sketch"), F.col("sketch")))
-             .select(F.col("first.node").alias("a"), F.col("node").alias("b")).distinct())
-    found = stage(verify(stars), "stars")
-    groups = connected_components(found)
-    placed = members.join(groups, "node", "left").select("bucket", "node", "sketch", F.coalesce("root", "node").alias("root"))
-    mixed = (placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min("node").alias("first"), F.count("*").alias("n"))
-             .where("low < high and n > 2"))
-    open_ = stage(placed.join(mixed.select("bucket", "first"), "bucket").where("node <> first").drop("first"), "open")
+    found = groups = None
+    for pick in (F.min_by, F.max_by):
+        placed = _placed(members, groups)
+        centre = placed.groupBy("bucket").agg(pick(F.struct("node", "sketch", "root"), "node").alias("centre"))
+        pairs = (placed.join(centre, "bucket").where(F.col("root") != F.col("centre.root")).where(near(F.col("centre.sketch"), F.col("sketch")))
+                 .select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")).distinct())
+        links = stage(verify(pairs), "links")
+        found = found.union(links) if found else links
+        groups = connected_components(found)
+    placed = _placed(members, groups)
+    mixed = (placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min("node").alias("first"), F.max("node").alias("last"))
+             .where("low < high"))
+    open_ = stage(placed.join(mixed, "bucket").where("node > first and node < last").select(placed.columns), "open")
     a, b = (open_.select("bucket", *(F.col(c).alias(f"{c}_{n}") for c in ("node", "sketch", "root"))) for n in "ab")
     rest = (a.join(b, "bucket").where("node_a < node_b and root_a <> root_b").where(near(F.col("sketch_a"), F.col("sketch_b")))
             .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
-    late = stage(verify(rest), "late")
+    late = stage(verify(rest), "links")
     return groups if late.isEmpty() else connected_components(found.union(late))
+
+
+def _placed(members: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """The members with the root of their component."""
+    if groups is None:
+        return members.withColumn("root", F.col("node"))
+    return members.join(groups, "node", "left").select("bucket", "node", "sketch", F.coalesce("root", "node").alias("root"))

@@ -12,6 +12,7 @@ compared on their full shingle sets, see :mod:`ragloom.llm.links`.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -23,6 +24,8 @@ from ragloom.llm.tables import lists, stage
 from ragloom.llm.texts import mix, shingle_hashes, slices, word_hashes
 from ragloom.session import ship_package
 
+#: Of 32 minhashes, how many may differ more than expected at the asked similarity, in standard deviations; one link in 100,000 differs in more.
+DEVIATIONS = 4.6
 #: Bands in each of the two collections, and minhashes in a band.
 BANDS, DEPTH = 9, 2
 PERCENT = 80
@@ -40,13 +43,15 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.
     return hashes[new], np.searchsorted(text[new], np.arange(len(offsets)))
 
 
-def table_keys(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The BANDS x BANDS keys of each non-empty set."""
-    bands = np.zeros((2 * BANDS, len(starts)), np.uint64)
+def table_keys(shingles: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The BANDS x BANDS keys of each non-empty set, and two bits of each of its first 32 minhashes."""
+    bands, bits = np.zeros((2 * BANDS, len(starts)), np.uint64), np.zeros(len(starts), np.uint64)
     for number, seed in enumerate(_SEEDS):
         least = np.minimum.reduceat((shingles ^ seed) * (seed | np.uint64(1)), starts)
+        if number < 32:
+            bits |= (mix(least) & np.uint64(3)) << np.uint64(2 * number)
         bands[number // DEPTH] = mix(bands[number // DEPTH] + least + np.uint64(number))
-    return mix(bands[:BANDS, None] + bands[None, BANDS:] * np.uint64(3)).reshape(BANDS**2, -1).T
+    return mix(bands[:BANDS, None] + bands[None, BANDS:] * np.uint64(3)).reshape(BANDS**2, -1).T, bits
 
 
 def _signatures(words: int):
@@ -56,12 +61,14 @@ def _signatures(words: int):
                 shingles, starts = shingle_sets(data, offsets, words)
                 sizes = np.diff(starts)
                 full = np.flatnonzero(sizes)
-                keys = table_keys(shingles, starts[full]).reshape(-1) if len(full) else np.zeros(0, np.uint64)
+                keys, bits = table_keys(shingles, starts[full]) if len(full) else (np.zeros(0, np.uint64), np.zeros(0, np.uint64))
+                minhashes = np.zeros(b - a, np.uint64)
+                minhashes[full] = bits
                 digests = [hashlib.blake2b(shingles[x:y].tobytes(), digest_size=16).digest() for x, y in zip(starts, starts[1:])]
                 yield pa.RecordBatch.from_arrays([
                     batch["doc_id"].slice(a, b - a), pa.array(sizes), pa.array(digests, pa.binary()),
-                    lists(keys.view(np.int64), np.append(0, np.cumsum((sizes > 0) * BANDS**2))),
-                ], ["doc_id", "n_shingles", "set_id", "keys"])
+                    pa.array(minhashes.view(np.int64)), lists(keys.reshape(-1).view(np.int64), np.append(0, np.cumsum((sizes > 0) * BANDS**2))),
+                ], ["doc_id", "n_shingles", "set_id", "minhashes", "keys"])
     return run
 
 
@@ -90,20 +97,24 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = PERCENT
     is linked with nothing and kept.  Rows with a repeated doc_id are one node.
     """
     ship_package(documents.sparkSession)
+    differ = 0.75 * (1 - percent / 100)
+    most_differing = math.ceil(32 * differ + DEVIATIONS * math.sqrt(32 * differ * (1 - differ)))
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    signed = stage(texts.mapInArrow(_signatures(words), "doc_id long, n_shingles long, set_id binary, keys array<long>"), "signatures")
+    signed = stage(texts.mapInArrow(_signatures(words), "doc_id long, n_shingles long, set_id binary, minhashes long, keys array<long>"), "signatures")
     linked = signed.where("doc_id is not null and n_shingles > 0")
     copies = linked.groupBy("set_id").agg(F.min("doc_id").alias("node"))
 
     keyed = linked.join(copies.withColumnRenamed("node", "doc_id"), ["set_id", "doc_id"]).dropDuplicates(["set_id"])
-    tables = keyed.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("sketch"), F.explode("keys").alias("bucket"))
+    tables = keyed.select(F.col("doc_id").alias("node"), F.struct("n_shingles", "minhashes").alias("sketch"), F.explode("keys").alias("bucket"))
     shared = tables.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = stage(tables.join(shared, "bucket").select("bucket", "node", "sketch"), "members")
     sets = stage(texts.withColumnRenamed("doc_id", "node").join(members.select("node").distinct(), "node", "left_semi")
                  .select("node", "text").mapInArrow(_sets(words), "node long, shingles array<long>"), "sets")
 
-    def near(size: Column, other: Column) -> Column:
-        return 100 * F.least(size, other) >= percent * F.greatest(size, other)
+    def near(a: Column, b: Column) -> Column:
+        sizes, bits = [x["n_shingles"] for x in (a, b)], a["minhashes"].bitwiseXOR(b["minhashes"])
+        differing = F.bit_count(bits.bitwiseOR(F.shiftright(bits, 1)).bitwiseAND(F.lit(0x5555555555555555)))
+        return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (differing <= most_differing)
 
     def verify(pairs: DataFrame) -> DataFrame:
         a, b = (sets.select(F.col("node").alias(n), F.col("shingles").alias(f"set_{n}")) for n in "ab")
