@@ -112,6 +112,7 @@ def _local_top_k(queries: pd.DataFrame, index: pd.DataFrame, dim: int, exclude_s
         scores = round_half_away(_similarity(q[start:start + step], x, metric))
         if exclude_self:
             scores[qids[start:start + step][:, None] == keys[None, :]] = -np.inf
+        scores[~np.isfinite(scores)] = -np.inf
         widest = int(min(block_k.max(initial=0), n))
         if widest == 0:
             continue

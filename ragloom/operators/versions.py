@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ragloom.functions.keys import add_document_keys
 from ragloom.functions.text import MIN_CHUNK_CHARS
+from ragloom.sources.tables import EXACT_TIMES
 
 ORDER_FIELDS = ["ingested_at", "source_path", "content_hash"]
 PAYLOAD_FIELDS = ["source_file", "path", "category", "content"]
@@ -171,7 +172,7 @@ def row_fingerprint(df: DataFrame) -> Column:
     have equal fingerprints, so grouping on it shuffles 64 characters per row
     instead of whole documents.
     """
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns]), EXACT_TIMES), 256)
 
 
 def duplicate_deliveries(bronze: DataFrame) -> DataFrame:

@@ -115,7 +115,7 @@ def embedding_stage(spark: SparkSession, silver: DataFrame, root: str, initial_g
 
     Only selected chunks reach the model; fresh vectors are written once
     and checked before the merge.  Gates on the next state: no repeated
-    chunk key, no NULL, empty or wrong-length vector.
+    chunk key, no unusable vector.
     """
     current = silver.filter(F.col("is_current")).select(*embedding.CHUNK_COLUMNS)
     quality.require_columns(current, quality.EMBEDDING_REQUIRED, "embedding")
@@ -123,6 +123,8 @@ def embedding_stage(spark: SparkSession, silver: DataFrame, root: str, initial_g
     gold = published if published is not None else initial_gold
     if gold is None:
         gold = spark.createDataFrame([], embedding.GOLD_SCHEMA)
+    # A stored vector with a non-finite value counts as missing, so its chunk is embedded again.
+    gold = gold.filter(~F.coalesce(F.exists("embedding", lambda x: F.isnan(x) | (F.abs(x) == float("inf"))), F.lit(False)))
     work = embedding.chunks_to_embed(current, gold, model, dim)
     dropped = gold.join(current.select("chunk_key"), "chunk_key", "left_anti")
     if published is not None and work.limit(1).count() == 0 and dropped.limit(1).count() == 0:
@@ -138,8 +140,7 @@ def embedding_stage(spark: SparkSession, silver: DataFrame, root: str, initial_g
 
     def gates(written: DataFrame) -> None:
         quality.enforce(quality.duplicate_keys(written, "chunk_key", "n_rows"), "repeated chunk keys in gold")
-        quality.enforce(quality.invalid_vectors(written, dim).filter(F.col("problem") != "non_finite"),
-                        "missing or malformed vectors in gold")
+        quality.enforce(quality.invalid_vectors(written, dim), "missing or malformed vectors in gold")
 
     sizes = Observation("gold")
     written = publish(next_state.observe(sizes, F.count(F.lit(1)).alias("rows")), f"{root}/gold", gates=gates)

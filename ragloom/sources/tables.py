@@ -14,7 +14,8 @@ import re
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from ragloom.session import scratch_path
 
@@ -135,14 +136,20 @@ def append_evolving(df: DataFrame, root: str) -> DataFrame:
 def compact(df: DataFrame, root: str, rows_per_file: int = 100_000) -> DataFrame:
     """Rewrites a table into at most ``ceil(rows / rows_per_file)`` files.
 
-    The rows are spread round-robin over that many partitions, so no file
-    exceeds ``rows_per_file``; the compacted copy is published as a new state.
+    The rows are numbered and each ``rows_per_file`` of them form a file; the
+    compacted copy is published as a new state.
     """
     if rows_per_file <= 0:
         raise ValueError("rows_per_file must be positive")
-    n_rows = df.count()
-    n_files = max(1, math.ceil(n_rows / rows_per_file))
-    return publish(df.repartition(n_files), root, rows_per_file=rows_per_file)
+    # The upper bits of the id are the partition, the lower 33 the place in it.
+    placed = materialize(df, "compact").withColumn("__at", F.monotonically_increasing_id()).withColumn("__part", F.shiftright("__at", 33))
+    sizes = placed.groupBy("__part").agg(F.count(F.lit(1)).alias("__rows"))
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("__part", F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__start"))
+    number = F.col("__start") + F.col("__at").bitwiseAND(F.lit((1 << 33) - 1))
+    n_files = max(1, math.ceil((sizes.agg(F.sum("__rows")).first()[0] or 0) / rows_per_file))
+    numbered = placed.join(starts, "__part").withColumn("__file", F.floor(number / rows_per_file).cast("int"))
+    return publish(numbered.repartitionById(n_files, F.col("__file")).select(df.columns), root, rows_per_file=rows_per_file)
 
 
 
@@ -187,6 +194,10 @@ def write_next_text(spark: SparkSession, folder: str, text: str) -> None:
         raise RuntimeError(f"could not save version {number} in {folder}")
 
 
+#: JSON options that keep microseconds, so that rows which differ in them stay different.
+EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
 def change_feed(old: DataFrame, new: DataFrame, key: str | list[str]) -> DataFrame:
     """Row-level changes between two states of a table.
 
@@ -197,13 +208,11 @@ def change_feed(old: DataFrame, new: DataFrame, key: str | list[str]) -> DataFra
     so the full outer join shuffles keys and digests only; the payload is
     joined back for changed keys.
     """
-    from pyspark.sql import functions as F
-
     keys = [key] if isinstance(key, str) else list(key)
     others = [c for c in new.columns if c not in keys]
 
     def digest(df: DataFrame) -> DataFrame:
-        return df.select(*keys, F.sha2(F.to_json(F.struct(*[F.col(c) for c in others])), 256).alias("__d"))
+        return df.select(*keys, F.sha2(F.to_json(F.struct(*[F.col(c) for c in others]), EXACT_TIMES), 256).alias("__d"))
 
     compared = digest(old).withColumnRenamed("__d", "__old").join(
         digest(new).withColumnRenamed("__d", "__new"), keys, "full_outer")

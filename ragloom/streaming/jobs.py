@@ -48,9 +48,10 @@ def ingest_landing_stream(spark: SparkSession, landing_dir: str, root: str, envi
     Bronze rows carry the micro-batch's processing time as ``ingested_at``.
     The landing schema is widened from every batch before its rows are
     written; unparseable files and records without identity or content go to
-    the quarantine table beside bronze.  The checkpoint lives under
-    ``root/_checkpoints/<environment>/bronze``.
+    the quarantine table beside bronze.  All of it, and the checkpoint, lies
+    under ``root/<environment>``.
     """
+    root = f"{root}/{environment}"
     bronze_root, quarantine_root = f"{root}/bronze", f"{root}/quarantine"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -67,7 +68,7 @@ def ingest_landing_stream(spark: SparkSession, landing_dir: str, root: str, envi
         files.unpersist()
 
     drain(landing_stream(spark, landing_dir, files_per_batch), handle,
-          f"{root}/_checkpoints/{environment}/bronze")
+          f"{root}/_checkpoints/bronze")
     return read_stream_table(spark, bronze_root)
 
 
@@ -141,6 +142,7 @@ def stream_chunk_history(spark: SparkSession, deliveries_dir: str, schema: T.Str
     snapshot plus the few log batches after it, and only for the buckets of
     its documents.  Returns the folded history.
     """
+    root = f"{root}/{environment}"
     log_root = f"{root}/chunk_log"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -160,7 +162,7 @@ def stream_chunk_history(spark: SparkSession, deliveries_dir: str, schema: T.Str
                     .partitionBy("bucket").parquet(f"{root}/chunk_current/batch_id={batch_id}")
 
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(deliveries_dir)
-    drain(stream, handle, f"{root}/_checkpoints/{environment}/chunks")
+    drain(stream, handle, f"{root}/_checkpoints/chunks")
     return fold_history_log(read_stream_table(spark, log_root, merge_schema=False)).select(*history.SILVER_COLUMNS)
 
 
@@ -179,6 +181,7 @@ def stream_ingest_lag(spark: SparkSession, deliveries_dir: str, schema: T.Struct
     (day, document) pairs; the report folds them, so the totals cover every
     row once, late rows included, whatever the batch boundaries.
     """
+    root = f"{root}/{environment}"
     out_root = f"{root}/ingest_lag_parts"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -196,7 +199,7 @@ def stream_ingest_lag(spark: SparkSession, deliveries_dir: str, schema: T.Struct
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    drain(reader.parquet(deliveries_dir), handle, f"{root}/_checkpoints/{environment}/ingest_lag")
+    drain(reader.parquet(deliveries_dir), handle, f"{root}/_checkpoints/ingest_lag")
     parts = read_stream_table(spark, out_root)
     totals = parts.filter(F.col("kind") == "total").groupBy("ingest_date").agg(
         F.sum("n_rows").cast("bigint").alias("n_rows"), F.sum("n_late").cast("bigint").alias("n_late"),
@@ -220,6 +223,7 @@ def stream_answers(spark: SparkSession, requests_dir: str, schema: T.StructType,
     a micro-batch are written under its batch id, so a replay replaces them
     and every request is answered once across restarts.
     """
+    root = f"{root}/{environment}"
     out_root = f"{root}/answers"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -234,5 +238,5 @@ def stream_answers(spark: SparkSession, requests_dir: str, schema: T.StructType,
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    drain(reader.parquet(requests_dir), handle, f"{root}/_checkpoints/{environment}/answers")
+    drain(reader.parquet(requests_dir), handle, f"{root}/_checkpoints/answers")
     return read_stream_table(spark, out_root)

@@ -84,5 +84,5 @@ def test_landing_stream_reads_each_path_once(spark):
     second = jobs.ingest_landing_stream(spark, landing_dir, root)
     assert second.count() == 3 and "owner" in second.columns
     assert second.filter(F.col("content").startswith("rewritten")).count() == 0
-    quarantine = jobs.read_stream_table(spark, f"{root}/quarantine")
+    quarantine = jobs.read_stream_table(spark, f"{root}/dev/quarantine")
     assert [r["reason"] for r in quarantine.collect()] == ["invalid_json"]
