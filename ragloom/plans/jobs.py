@@ -58,6 +58,10 @@ def ingest_stage(spark: SparkSession, files: DataFrame, root: str, as_of: dt.dat
     if bronze is not None:
         fresh = fresh.join(bronze.select(F.col("source_path").alias("file_path")).distinct(), "file_path",
                            "left_anti")
+    if path_exists(spark, f"{root}/quarantine"):
+        # Files that are no JSON have no rows in bronze; the quarantine tells that they were read.
+        broken = spark.read.parquet(f"{root}/quarantine").where("reason = 'invalid_json'").select("file_path")
+        fresh = fresh.join(broken, "file_path", "left_anti")
     fresh = fresh.cache()
     if fresh.isEmpty():
         fresh.unpersist()

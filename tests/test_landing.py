@@ -81,6 +81,53 @@ def test_schema_widens_and_conflicts_fail(spark):
         landing.merge_saved_schema(spark, landing.infer_record_schema(conflict), folder)
 
 
+def test_nulls_fractions_and_nested_fields_widen(spark):
+    root = tempfile.mkdtemp(prefix="ragloom-widen-")
+    model = HashingEmbedder("hashing", 16)
+    # made-up records for the test; the same fields are null, then filled, then wider
+    extras = [dict(owner=None, rate=1.5, review={"by": None, "n": 1}), dict(owner="o", rate=12.25, review={"by": "x"}),
+              dict(owner=None, rate=None, review=None)]
+    files = [(f"{i}.json", json.dumps(_record(i, **extra))) for i, extra in enumerate(extras)]
+    for day in range(3):
+        refresh_corpus_job(spark, _files(spark, files[:day + 1]), root, T0 + dt.timedelta(days=day), model)
+    bronze = spark.read.option("mergeSchema", "true").parquet(f"{root}/bronze")
+    rows = {r["source_path"]: (r["owner"], r["rate"], r["review"] and r["review"].asDict()) for r in bronze.collect()}
+    assert rows == {"0.json": (None, 1.5, {"n": 1, "by": None}), "1.json": ("o", 12.25, {"n": None, "by": "x"}),
+                    "2.json": (None, None, None)}
+
+
+def test_null_and_clashing_fields_reach_bronze(spark):
+    root = tempfile.mkdtemp(prefix="ragloom-names-")
+    # a made-up record for the test, with field names that bronze uses itself
+    record = _record(1, category=None, environment="json", source_path="s", **{"a.b": "dotted"})
+    refresh_corpus_job(spark, _files(spark, [("a.json", json.dumps(record))]), root, T0, HashingEmbedder("hashing", 16))
+    row = spark.read.parquet(f"{root}/bronze").first()
+    assert (row["category"], row["environment"], row["source_path"]) == (None, "dev", "a.json")
+    assert (row["json_environment"], row["json_source_path"], row["a.b"]) == ("json", "s", "dotted")
+
+
+def test_missing_required_field_leaves_no_output(spark):
+    root = tempfile.mkdtemp(prefix="ragloom-gate-")
+    model = HashingEmbedder("hashing", 16)
+    lacking = {k: v for k, v in _record(2).items() if k != "category"}
+    with pytest.raises(GateFailure, match="category"):
+        refresh_corpus_job(spark, _files(spark, [("b.json", json.dumps(lacking))]), root, T0, model)
+    assert os.listdir(root) == []
+    first = [("a.json", json.dumps(_record(1)))]
+    refresh_corpus_job(spark, _files(spark, first), root, T0, model)
+    with pytest.raises(GateFailure, match="category"):
+        refresh_corpus_job(spark, _files(spark, first + [("b.json", json.dumps(lacking))]), root, T0, model)
+
+
+def test_broken_file_is_quarantined_once(spark):
+    root = tempfile.mkdtemp(prefix="ragloom-broken-")
+    # a made-up file, deliberately cut off
+    files = _files(spark, [("a.json", json.dumps(_record(1))), ("b.json", '{"source_file": "x')])
+    reports = [refresh_corpus_job(spark, files, root, T0, HashingEmbedder("hashing", 16))[1] for _ in range(2)]
+    assert [r.quarantined for r in reports] == [1, 0]
+    assert spark.read.parquet(f"{root}/quarantine").count() == 1
+
+
 def test_missing_required_field_fails_before_writing(spark):
     files = _files(spark, [("a.json", json.dumps({"source_file": "a", "category": "c", "content": "x"}))])
     with pytest.raises(GateFailure, match="path"):
