@@ -2,10 +2,11 @@
 
 Word 4-grams of the items are the seeds.  A bit table of fixed size tells each
 task which places of its texts may hold one; the text around them is cut out
-as a passage.  Of each item only the seeds that are rare in the corpus join
-passages to items, so that stock phrases start no comparison.  Smith-Waterman
-alignment of the words then scores each candidate: copies keep a high score
-through replaced, missing and added words.
+as a passage.  A passage is a candidate for every item that it shares a seed
+with, however common the seed is: an edit may leave only common ones.
+Candidates with too few words of the item to reach the score are dropped, and
+Smith-Waterman alignment of the words scores the others: copies keep a high
+score through replaced, missing and added words.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from ragloom.llm.tables import lists, stage
 from ragloom.llm.texts import MARKS, shingle_hashes, slices, word_hashes, words
@@ -106,33 +107,38 @@ def align(items: list[np.ndarray], passages: list[np.ndarray]) -> tuple[np.ndarr
     return best, start, end
 
 
-def _align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        sides = []
-        for name in ("item", "passage"):
-            some = []
-            for _, _, data, offsets in slices(batch[name]):
-                hashes, first = word_hashes(data, offsets, MARKS)
-                some += [hashes[x:y] for x, y in zip(first, first[1:])]
-            sides.append(some)
-        items, passages = sides
-        order = np.argsort([len(p) for p in passages], kind="stable")
-        found = np.zeros((3, batch.num_rows))
-        at = 0
-        while at < len(order):
-            size = 1
-            while at + size < len(order) and size < 512 and (size + 1) * len(passages[order[at + size]]) <= _CELLS:
-                size += 1
-            rows = order[at:at + size]
-            found[:, rows] = align([items[i] for i in rows], [passages[i] for i in rows])
-            at += size
-        score = found[0] / np.array([len(x) for x in items])
-        first = np.asarray(batch["first_word"])
-        yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], batch["item_id"], pa.array(score), pa.array(first + found[1].astype(np.int64)), pa.array(first + found[2].astype(np.int64))],
-            ["doc_id", "item_id", "score", "start_word", "end_word"])
+def _align(least_share: float):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sides = []
+            for name in ("item", "passage"):
+                some = []
+                for _, _, data, offsets in slices(batch[name]):
+                    hashes, first = word_hashes(data, offsets, MARKS)
+                    some += [hashes[x:y] for x, y in zip(first, first[1:])]
+                sides.append(some)
+            # Each point of the score needs a word of the item in the passage.
+            able = [i for i, (item, passage) in enumerate(zip(*sides)) if np.isin(item, passage).sum() >= least_share * len(item)]
+            if not able:
+                continue
+            batch = batch.take(pa.array(able))
+            items, passages = ([side[i] for i in able] for side in sides)
+            order = np.argsort([len(p) for p in passages], kind="stable")
+            found = np.zeros((3, batch.num_rows))
+            at = 0
+            while at < len(order):
+                size = 1
+                while at + size < len(order) and size < 512 and (size + 1) * len(passages[order[at + size]]) <= _CELLS:
+                    size += 1
+                rows = order[at:at + size]
+                found[:, rows] = align([items[i] for i in rows], [passages[i] for i in rows])
+                at += size
+            score = found[0] / np.array([len(x) for x in items])
+            first = np.asarray(batch["first_word"])
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], batch["item_id"], pa.array(score), pa.array(first + found[1].astype(np.int64)), pa.array(first + found[2].astype(np.int64))],
+                ["doc_id", "item_id", "score", "start_word", "end_word"])
+    return run
 
 
 def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
@@ -152,7 +158,7 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, least_share
     items = benchmark.where("text is not null").select("item_id", "text").distinct()
     kinds = {"doc": documents.schema["doc_id"].dataType.simpleString(), "item": benchmark.schema["item_id"].dataType.simpleString()}
     sown = stage(items.mapInArrow(_seeds, f"item_id {kinds['item']}, n_words long, seeds array<long>"), "seeds")
-    seeds = sown.select("item_id", "n_words", F.explode("seeds").alias("seed")).distinct()
+    seeds = sown.select("item_id", F.explode("seeds").alias("seed")).distinct()
     reach = sown.agg(F.max("n_words")).first()[0] or 0
     table = spark.sparkContext.broadcast(bit_table(seeds))
     passages = stage(documents.select("doc_id", "text").mapInArrow(
@@ -160,14 +166,10 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, least_share
         .withColumn("passage_id", F.xxhash64("doc_id", "first_word", "passage")), "passages")
 
     hits = passages.select("passage_id", F.explode(F.array_distinct("seeds")).alias("seed"))
-    counts = hits.groupBy("seed").agg(F.count("*").alias("n"))
-    by_rarity = Window.partitionBy("item_id").orderBy("n", "seed")
-    rare = (seeds.join(counts, "seed").withColumn("place", F.row_number().over(by_rarity))
-            .where("place <= greatest(8, n_words div 2)").select("seed", "item_id"))
-    pairs = hits.join(rare, "seed").select("passage_id", "item_id").distinct()
+    pairs = hits.join(seeds, "seed").select("passage_id", "item_id").distinct()
     candidates = (pairs.join(passages.drop("seeds").dropDuplicates(["passage_id"]), "passage_id").join(items.withColumnRenamed("text", "item"), "item_id")
                   .select("doc_id", "first_word", "passage", "item_id", "item"))
-    scored = candidates.mapInArrow(_align, f"doc_id {kinds['doc']}, item_id {kinds['item']}, score double, start_word long, end_word long")
+    scored = candidates.mapInArrow(_align(least_share), f"doc_id {kinds['doc']}, item_id {kinds['item']}, score double, start_word long, end_word long")
     best = F.max(F.struct("score", -F.col("start_word"), "end_word")).alias("best")
     return (scored.where(F.col("score") >= least_share).groupBy("doc_id", "item_id").agg(best)
             .select("doc_id", "item_id", "best.score", (-F.col("best.col2")).alias("start_word"), "best.end_word"))

@@ -53,6 +53,14 @@ def test_copies_and_edits_are_found(spark):
     assert clean.count() == len(rows) - len({d for d, _ in expected}) - 1
 
 
+def test_verbatim_copy_hides_no_edited_ones(spark):
+    item = [f"word{i}" for i in range(40)]
+    edited = " ".join("other" if i % 5 == 4 else w for i, w in enumerate(item))
+    documents = spark.createDataFrame([(0, " ".join(item)), *((i, f"start {i} {edited} end") for i in range(1, 60))], "doc_id long, text string")
+    found = find_benchmark_items(documents, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()
+    assert {r.doc_id: round(r.score, 6) for r in found} == {0: 1.0} | {i: 0.7125 for i in range(1, 60)}
+
+
 def test_empty_tables(spark):
     documents = spark.createDataFrame([(1, "some text of a document")], "doc_id long, text string")
     benchmark = spark.createDataFrame([], "item_id long, text string")
