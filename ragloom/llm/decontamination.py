@@ -1,6 +1,7 @@
 """Finding benchmark items in training text, also when edited.
 
-Word 4-grams of the items are the seeds.  A bit table of fixed size tells each
+Word 4-grams of the items are the seeds, and items of fewer words are one seed
+as a whole.  A bit table of fixed size tells each
 task which places of its texts may hold one; the text around them is cut out
 as a passage.  A passage is a candidate for every item that it shares a seed
 with, however common the seed is: an edit may leave only common ones.
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from ragloom.llm.tables import lists, stage
-from ragloom.llm.texts import MARKS, shingle_hashes, slices, word_hashes, words
+from ragloom.llm.texts import MARKS, Prefix, shingle_hashes, slices, word_hashes, words
 from ragloom.session import ship_package
 
 SEED_WORDS = 4
@@ -33,9 +34,12 @@ _CELLS = 1 << 20
 def _seeds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for a, b, data, offsets in slices(batch["text"]):
-            hashes, first = word_hashes(data, offsets, MARKS)
-            seeds, starts = shingle_hashes(hashes, first, SEED_WORDS)
-            yield pa.RecordBatch.from_arrays([batch["item_id"].slice(a, b - a), pa.array(np.diff(first)), lists(seeds.view(np.int64), starts)], ["item_id", "n_words", "seeds"])
+            hashes, first = word_hashes(data, offsets, MARKS, characters=True)
+            counts = np.diff(first)
+            for n in range(1, SEED_WORDS + 1):
+                rows = pa.array(np.flatnonzero(np.minimum(counts, SEED_WORDS) == n))
+                seeds, starts = shingle_hashes(hashes, first, n)
+                yield pa.RecordBatch.from_arrays([batch["item_id"].slice(a, b - a), pa.array(counts), lists(seeds.view(np.int64), starts)], ["item_id", "n_words", "seeds"]).take(rows)
 
 
 def bit_table(seeds: DataFrame) -> np.ndarray:
@@ -48,28 +52,35 @@ def bit_table(seeds: DataFrame) -> np.ndarray:
     return np.unpackbits(table.view(np.uint8), bitorder="little").view(bool)
 
 
-def _passages(table: object, reach: int):
+def _passages(table: object, reach: int, sizes: list[int]):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         flags = table.value
         low = np.uint64(len(flags) - 1)
         for batch in batches:
             for a, _, data, offsets in slices(batch["text"], 1 << 19):
-                start, end, first = words(data, offsets, MARKS)
-                hashes, _ = word_hashes(data, offsets, MARKS)
-                seeds, at = shingle_hashes(hashes, first, SEED_WORDS)
-                hits = np.flatnonzero(flags[seeds & low])
-                if not len(hits):
+                start, end, first = words(data, offsets, MARKS, characters=True)
+                hashes = Prefix(data, lower=True).ranges(start, end)
+                places, seeds = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+                for n in sizes:
+                    runs, at = shingle_hashes(hashes, first, n)
+                    hits = np.flatnonzero(flags[runs & low])
+                    text = np.searchsorted(at, hits, "right") - 1
+                    places.append(first[text] + hits - at[text])
+                    seeds.append(runs[hits])
+                place, seeds = np.concatenate(places), np.concatenate(seeds)
+                if not len(place):
                     continue
-                text = np.searchsorted(at, hits, "right") - 1
-                place = first[text] + hits - at[text]
+                order = np.argsort(place, kind="stable")
+                place, seeds = place[order], seeds[order]
+                text = np.searchsorted(first, place, "right") - 1
                 new = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (np.diff(place) > reach)))
-                last = np.append(new[1:], len(hits)) - 1
+                last = np.append(new[1:], len(place)) - 1
                 begin = np.maximum(first[text[new]], place[new] - reach)
                 stop = np.minimum(first[text[new] + 1], place[last] + SEED_WORDS + reach)
                 yield pa.RecordBatch.from_arrays([
                     batch["doc_id"].take(pa.array(a + text[new])), pa.array(begin - first[text[new]]),
                     pa.array([data[start[x]:end[y - 1]].tobytes().decode() for x, y in zip(begin, stop)], pa.string()),
-                    lists(seeds[hits].view(np.int64), np.append(new, len(hits))),
+                    lists(seeds.view(np.int64), np.append(new, len(place))),
                 ], ["doc_id", "first_word", "passage", "seeds"])
     return run
 
@@ -114,7 +125,7 @@ def _align(least_share: float):
             for name in ("item", "passage"):
                 some = []
                 for _, _, data, offsets in slices(batch[name]):
-                    hashes, first = word_hashes(data, offsets, MARKS)
+                    hashes, first = word_hashes(data, offsets, MARKS, characters=True)
                     some += [hashes[x:y] for x, y in zip(first, first[1:])]
                 sides.append(some)
             # Each point of the score needs a word of the item in the passage.
@@ -149,9 +160,10 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, least_share
     by item word, up to 1; pairs below ``least_share`` are left out.  The words
     [start_word, end_word) of the document are the best match.
 
-    Letter case and punctuation don't count.  Null and empty texts match
-    nothing, and items of fewer than four words only match as a whole in texts
-    as short.  Repeated rows give one row.
+    Letter case and punctuation don't count.  In scripts without spaces between
+    words each character is a word.  Null and empty texts match nothing, and
+    items of fewer than four words only match as a whole.  Repeated rows give
+    one row.
     """
     spark = documents.sparkSession
     ship_package(spark)
@@ -159,10 +171,10 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, least_share
     kinds = {"doc": documents.schema["doc_id"].dataType.simpleString(), "item": benchmark.schema["item_id"].dataType.simpleString()}
     sown = stage(items.mapInArrow(_seeds, f"item_id {kinds['item']}, n_words long, seeds array<long>"), "seeds")
     seeds = sown.select("item_id", F.explode("seeds").alias("seed")).distinct()
-    reach = sown.agg(F.max("n_words")).first()[0] or 0
+    reach, sizes = sown.agg(F.max("n_words"), F.collect_set(F.least("n_words", F.lit(SEED_WORDS)))).first()
     table = spark.sparkContext.broadcast(bit_table(seeds))
     passages = stage(documents.select("doc_id", "text").mapInArrow(
-        _passages(table, reach), f"doc_id {kinds['doc']}, first_word long, passage string, seeds array<long>")
+        _passages(table, reach or 0, sizes), f"doc_id {kinds['doc']}, first_word long, passage string, seeds array<long>")
         .withColumn("passage_id", F.xxhash64("doc_id", "first_word", "passage")), "passages")
 
     hits = passages.select("passage_id", F.explode(F.array_distinct("seeds")).alias("seed"))

@@ -20,6 +20,14 @@ _SPACES = np.zeros(256, bool)
 _SPACES[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 #: Everything in ASCII but letters and digits, to read words without their punctuation.
 MARKS = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
+#: First and last characters of scripts written without spaces between words: Thai, Lao, Myanmar, Khmer, kana and Han.
+_UNSPACED = [(0xE00, 0xEFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3005, 0x3007), (0x3021, 0x302F), (0x3031, 0x30FA), (0x30FC, 0x30FF), (0x31F0, 0x31FF),
+             (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x20000, 0x3FFFF)]
+#: The punctuation of these scripts.
+_WIDE_MARKS = [(0x3000, 0x3004), (0x3008, 0x3020), (0x3030, 0x3030), (0x30FB, 0x30FB), (0xFF01, 0xFF0F), (0xFF1A, 0xFF20), (0xFF3B, 0xFF40), (0xFF5B, 0xFF65)]
+_EDGES, _KINDS = (np.array(x) for x in zip((0, 0), *sorted(
+    edge for kind, ranges in ((1, _UNSPACED), (2, _WIDE_MARKS)) for low, high in ranges for edge in ((low, kind), (high + 1, 0))
+    if edge[1] or not any(low == edge[0] for low, _ in _UNSPACED + _WIDE_MARKS))))
 #: An odd base and its inverse modulo 2**64, for position weights.
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -95,26 +103,46 @@ class Prefix:
         return mix((self._sums[end] - self._sums[start]) * self._inverse[start])
 
 
-def words(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = _SPACES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def unspaced(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the characters of scripts without spaces begin in UTF-8 text, and where their punctuation does."""
+    lead = np.flatnonzero(data >= 0xE0)
+    if not len(lead):
+        return lead, lead
+    code = (data[lead].astype(np.int64) & 15) << 12 | (data[lead + 1].astype(np.int64) & 63) << 6 | data[lead + 2] & 63
+    long = data[lead] >= 0xF0
+    code[long] = (code[long] & 0x7FFF) << 6 | data[lead[long] + 3] & 63
+    kind = _KINDS[np.searchsorted(_EDGES, code, "right") - 1]
+    return lead[kind == 1], lead[kind == 2]
+
+
+def words(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = _SPACES, characters: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every word, and each text's first word index with the number of words behind it.
 
     A word is a run of bytes that ``between`` doesn't flag, by default ASCII
-    white space.
+    white space.  With ``characters``, each character of a script without spaces
+    between words is a word, and the punctuation of these scripts parts words.
     """
     inside = ~between[data]
+    single = np.zeros(0, np.int64)
+    if characters:
+        single, marks = unspaced(data)
+        for k in range(3):
+            inside[marks + k] = False
     starts, ends = inside.copy(), inside.copy()
     starts[1:] &= ~inside[:-1]
     ends[:-1] &= ~inside[1:]
-    cuts = offsets[1:-1][(offsets[1:-1] > 0) & (offsets[1:-1] < len(data))]
+    after = single + np.where(data[single] >= 0xF0, 4, 3)
+    cuts = np.concatenate([offsets[1:-1], single, after])
+    cuts = cuts[(cuts > 0) & (cuts < len(data))]
     starts[cuts] = inside[cuts]
     ends[cuts - 1] = inside[cuts - 1]
     start = np.flatnonzero(starts)
     return start, np.flatnonzero(ends) + 1, np.searchsorted(start, offsets)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = _SPACES) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = _SPACES, characters: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every lower-cased word, and each text's first word index."""
-    start, end, first = words(data, offsets, between)
+    start, end, first = words(data, offsets, between, characters)
     return Prefix(data, lower=True).ranges(start, end), first
 
 

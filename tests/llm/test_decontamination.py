@@ -61,6 +61,15 @@ def test_verbatim_copy_hides_no_edited_ones(spark):
     assert {r.doc_id: round(r.score, 6) for r in found} == {0: 1.0} | {i: 0.7125 for i in range(1, 60)}
 
 
+def test_short_and_unspaced_items(spark):
+    items = {1: "Quito", 2: "blue whale", 3: "seven and nine", 4: "水的沸点是一百度。", 5: "น้ำเดือดที่ร้อยองศา", 6: "東京", 7: "red whale", 8: "𠀀𠀁"}
+    texts = {1: "The capital, QUITO, lies high up in the mountains", 2: "It was a Blue-Whale that passed us", 3: "between seven and nine o'clock in the evening",
+             4: "大家都知道，水的沸点是一百度，这是常识", 5: "ทุกคนรู้ว่าน้ำเดือดที่ร้อยองศาเสมอ", 6: "昨日、東京へ行きました", 7: "whale blue red and京 都東", 8: "古字𠀀𠀁也算"}
+    documents = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = find_benchmark_items(documents, spark.createDataFrame(list(items.items()), "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.score) for r in found} == {(i, i, 1.0) for i in (1, 2, 3, 4, 5, 6, 8)}
+
+
 def test_empty_tables(spark):
     documents = spark.createDataFrame([(1, "some text of a document")], "doc_id long, text string")
     benchmark = spark.createDataFrame([], "item_id long, text string")
