@@ -35,8 +35,11 @@ def approximate(vectors: np.ndarray, cells: int = CELLS) -> tuple[np.ndarray, np
 
 
 def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
-    """Positions of the k highest scores, ties to smaller ids."""
-    return np.lexsort((ids, -scores))[:k]
+    """Positions of the k highest scores, ties to smaller ids; a repeated pair of id and score counts once."""
+    order = np.lexsort((ids, -scores))
+    new = np.ones(len(order), bool)
+    new[1:] = (np.diff(ids[order]) != 0) | (np.diff(scores[order]) != 0)
+    return order[new][:k]
 
 
 def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

@@ -24,6 +24,13 @@ def test_equals_a_full_scan(spark):
         assert got == sorted(expected)
 
 
+def test_repeated_rows_take_no_places(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(60)]
+    df = spark.createDataFrame(rows + rows[50:] * 30, "vec_id long, embedding array<double>").coalesce(1)
+    got = exact_top_k(df, df.where("vec_id = 1"), 20).orderBy("rank").collect()
+    assert [r.vec_id for r in got] == list(range(59, 39, -1))
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert exact_top_k(empty, empty).count() == 0
