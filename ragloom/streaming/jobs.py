@@ -9,6 +9,7 @@ written by a stream are folders of per-batch outputs (``batch_id=<n>``); the
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,11 +52,40 @@ def ingest_landing_stream(spark: SparkSession, landing_dir: str, root: str, envi
     the quarantine table beside bronze.  All of it, and the checkpoint, lies
     under ``root/<environment>``.
     """
+    return _ingest(spark, landing_stream(spark, landing_dir, files_per_batch), root, environment)
+
+
+def ingest_landing_table_stream(spark: SparkSession, table_dir: str, schema: T.StructType, root: str,
+                                environment: str = "dev", files_per_batch: int | None = None) -> DataFrame:
+    """Like :func:`ingest_landing_stream`, for landing files kept as rows of a Parquet table.
+
+    ``table_dir`` grows by Parquet files with the columns of
+    :func:`landing_stream`.  Only the first arrival of each ``file_path``
+    counts: the earliest version within a micro-batch, and none of a path that
+    an earlier micro-batch held.  The bodies stay on the executors.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    paths_root = f"{root}/{environment}/landing_paths"
+
+    def unread(batch: DataFrame, batch_id: int) -> DataFrame:
+        first = landing.first_arrivals(batch)
+        write_batch(first.select("file_path"), paths_root, batch_id)
+        earlier = spark.read.parquet(paths_root).filter(F.col("batch_id") < batch_id).select("file_path")
+        return first.join(earlier, "file_path", "left_anti").select(batch.columns)
+
+    return _ingest(spark, reader.parquet(table_dir), root, environment, unread)
+
+
+def _ingest(spark: SparkSession, stream: DataFrame, root: str, environment: str,
+            unread: Callable[[DataFrame, int], DataFrame] = lambda batch, batch_id: batch) -> DataFrame:
+    """Drains a stream of landing files into bronze; ``unread`` picks the rows of a micro-batch to ingest."""
     root = f"{root}/{environment}"
     bronze_root, quarantine_root = f"{root}/bronze", f"{root}/quarantine"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        files = batch.cache()
+        files = unread(batch, batch_id).cache()
         if files.isEmpty():
             files.unpersist()
             return
@@ -67,8 +97,7 @@ def ingest_landing_stream(spark: SparkSession, landing_dir: str, root: str, envi
                     batch_id)
         files.unpersist()
 
-    drain(landing_stream(spark, landing_dir, files_per_batch), handle,
-          f"{root}/_checkpoints/bronze")
+    drain(stream, handle, f"{root}/_checkpoints/bronze")
     return read_stream_table(spark, bronze_root)
 
 

@@ -86,3 +86,20 @@ def test_landing_stream_reads_each_path_once(spark):
     assert second.filter(F.col("content").startswith("rewritten")).count() == 0
     quarantine = jobs.read_stream_table(spark, f"{root}/dev/quarantine")
     assert [r["reason"] for r in quarantine.collect()] == ["invalid_json"]
+
+
+def test_landing_table_stream_keeps_first_arrivals(spark):
+    root = tempfile.mkdtemp(prefix="ragloom-landing-table-")
+    schema = "file_id long, file_path string, modified_at timestamp, size_bytes long, body string"
+
+    def arrive(*rows):
+        made = [(i, path, dt.datetime(2025, 1, day), 1, json.dumps([{"source_file": path, "path": path, "category": "hr", "content": text * 20}]))
+                for i, path, day, text in rows]
+        table = spark.createDataFrame(made, schema)
+        table.write.mode("append").parquet(f"{root}/incoming")
+        bronze = jobs.ingest_landing_table_stream(spark, f"{root}/incoming", table.schema, root)
+        return sorted((r.source_path, r.content[:5]) for r in bronze.collect())
+
+    assert arrive((1, "a.json", 2, "later"), (2, "a.json", 1, "first"), (3, "b.json", 1, "first")) == [("a.json", "first"), ("b.json", "first")]
+    assert arrive((4, "a.json", 3, "again"), (5, "c.json", 3, "first")) == [("a.json", "first"), ("b.json", "first"), ("c.json", "first")]
+    assert arrive((6, "c.json", 4, "again")) == [("a.json", "first"), ("b.json", "first"), ("c.json", "first")]
