@@ -52,6 +52,19 @@ class HashingEmbedder:
     __call__ = embed
 
 
+class TokenCounts(HashingEmbedder):
+    """Token counts per bucket without scaling, so that cosines of them are exact.
+
+    A text without tokens has a zero vector and matches nothing.
+    """
+
+    def vector(self, text: str) -> list[float]:
+        counts = [0.0] * self.dim
+        for token in _TOKENS.findall((text or "").lower()):
+            counts[self.bucket(token)] += 1.0
+        return counts
+
+
 class QuotingGenerator:
     """Offline answer model: quotes the first cited source of the prompt.
 

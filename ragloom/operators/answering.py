@@ -99,7 +99,7 @@ def request_hits(requests: DataFrame, probes: DataFrame, index: DataFrame, dim:
     usable_index = index.filter(search.usable(F.col("embedding"), dim))
     ranked = search.top_k(queries, usable_index.select(F.col("chunk_key").alias("key"),
                                                        F.col("embedding").alias("vector")), dim)
-    return _with_payload(ranked, usable_index)
+    return with_payload(ranked, usable_index)
 
 
 def approx_request_hits(requests: DataFrame, probes: DataFrame, index: DataFrame, dim: int,
@@ -113,10 +113,11 @@ def approx_request_hits(requests: DataFrame, probes: DataFrame, index: DataFrame
     ranked = search.approx_top_k(queries, usable_index.select(F.col("chunk_key").alias("key"),
                                                               F.col("embedding").alias("vector")), dim,
                                  n_probe=n_probe)
-    return _with_payload(ranked, usable_index)
+    return with_payload(ranked, usable_index)
 
 
-def _with_payload(ranked: DataFrame, index: DataFrame) -> DataFrame:
+def with_payload(ranked: DataFrame, index: DataFrame) -> DataFrame:
+    """Ranked keys (qid, rank, key, score) with their chunk, source file and category."""
     payload = index.select("chunk_key", "chunk", "source_file", "category")
     return ranked.select(F.col("qid").alias("request_id"), F.col("rank").cast("int").alias("rank"),
                          F.col("key").alias("chunk_key"), "score") \
@@ -318,6 +319,11 @@ def unanswered_requests(requests: DataFrame, responses: DataFrame) -> DataFrame:
 
 def embed_questions(requests: DataFrame, presets: DataFrame, embedder, tasks: int | None = None) -> DataFrame:
     """Each request's resolved question embedded, with a per-row error."""
+    return embed_texts(resolve_questions(requests, presets).select("request_id", "question"), embedder, tasks)
+
+
+def embed_texts(questions: DataFrame, embedder, tasks: int | None = None) -> DataFrame:
+    """A vector or an error for every question (request_id, question), written once."""
     name, dim = embedder.name, embedder.dim
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -339,12 +345,11 @@ def embed_questions(requests: DataFrame, presets: DataFrame, embedder, tasks: in
             yield pd.DataFrame({"request_id": frame["request_id"], "question": frame["question"],
                                 "embedding": vectors, "embedding_model": name, "error": errors})
 
-    spark = requests.sparkSession
+    spark = questions.sparkSession
     ship_package(spark)
     n_tasks = tasks or spark.sparkContext.defaultParallelism
     schema = T.StructType([T.StructField("request_id", T.LongType()), T.StructField("question", T.StringType()),
                            T.StructField("embedding", T.ArrayType(T.FloatType())),
                            T.StructField("embedding_model", T.StringType()),
                            T.StructField("error", T.StringType())])
-    resolved = resolve_questions(requests, presets).select("request_id", "question")
-    return materialize(resolved.repartition(n_tasks, "request_id").mapInPandas(run, schema), "question-vectors")
+    return materialize(questions.repartition(n_tasks, "request_id").mapInPandas(run, schema), "question-vectors")

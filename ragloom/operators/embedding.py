@@ -237,7 +237,8 @@ def vector_norm(embedding: Column) -> Column:
                               lambda acc, x: acc + x.cast("double") * x.cast("double")))
 
 
-def _index_rows(gold: DataFrame) -> DataFrame:
+def index_rows(gold: DataFrame) -> DataFrame:
+    """The columns of the search index for rows of gold."""
     return gold.select("chunk_key", "embedding", vector_norm(F.col("embedding")).alias("norm"), "chunk",
                        "source_file", "category", "path", "record_id")
 
@@ -253,7 +254,7 @@ def sync_index(gold: DataFrame, previous: DataFrame | None = None) -> DataFrame:
     or payload changed replaced; unchanged rows of ``previous`` are kept as
     they are.  The result always equals a full rebuild.
     """
-    target = _index_rows(gold)
+    target = index_rows(gold)
     if previous is None:
         return target
     target_d = target.withColumn("__digest", _row_digest(target))

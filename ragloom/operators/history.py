@@ -118,16 +118,20 @@ def expire_versions(silver: DataFrame, changed: DataFrame, as_of: dt.datetime |
     }).select(*SILVER_COLUMNS)
 
 
+def new_chunks(changed: DataFrame, size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP,
+               min_length: int = MIN_CHUNK_CHARS) -> DataFrame:
+    """The chunks of changed document versions; a version too short for one has none."""
+    return chunk_versions(changed.filter(has_chunks(F.col("content"), min_length)), size, overlap, min_length) \
+        .select(*CHUNK_COLUMNS, "ingested_at")
+
+
 def scd2_changes(silver: DataFrame, bronze: DataFrame, as_of: dt.datetime | Column,
                  size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP,
                  min_length: int = MIN_CHUNK_CHARS) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The parts of one refresh: (changed versions, expired table, inserted rows)."""
     changed = changed_versions(latest_versions(bronze), current_versions(silver))
     expired = expire_versions(silver, changed, as_of)
-    inserted = open_versions(
-        chunk_versions(changed.filter(has_chunks(F.col("content"), min_length)), size, overlap, min_length)
-        .select(*CHUNK_COLUMNS, "ingested_at"), as_of)
-    return changed, expired, inserted
+    return changed, expired, open_versions(new_chunks(changed, size, overlap, min_length), as_of)
 
 
 def apply_scd2_step(silver: DataFrame, bronze: DataFrame, as_of: dt.datetime | Column,

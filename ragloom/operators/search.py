@@ -1,14 +1,9 @@
 """Exact and approximate top-k vector search as distributed joins.
 
-Exact search scores every (query, indexed vector) pair, so it is laid out as
-a blocked matrix product rather than a row join: index rows are hashed into
-``tiles`` and queries into ``blocks``; each (tile, block) group meets once in
-``cogroup().applyInPandas``, where a task multiplies the two matrices with
-numpy and keeps only each query's best ``k`` of its tile.  A final
-``row_number`` per query over at most ``k * tiles`` candidates picks the
-winners.  No pair ever leaves the task, no side passes through the driver,
-and group sizes are bounded by the tile and block sizes chosen from the row
-counts, so a hot query or a large index only adds groups.
+Exact search leaves the index where it is.  The queries travel to it in blocks
+of bounded size; each task multiplies them with the rows it reads and keeps only
+each query's best ``k``.  A final ``row_number`` per query over these candidates
+picks the winners.  No pair ever leaves a task and no index row is shuffled.
 
 Scores are cosine similarities in double (dot product or Euclidean distance
 on request), rounded half away from zero to six decimals; ties rank by the
@@ -26,6 +21,7 @@ so the recall target holds for the data at hand.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -34,26 +30,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ragloom.session import ship_package
+from ragloom.sources.tables import materialize, spread
 
 TILE_ROWS = 50_000
-MIN_TILE_ROWS = 4_000
 BLOCK_ROWS = 20_000
 SCORE_CELLS = 4_000_000
 
 
-def index_tiles(n_index: int, parallelism: int) -> int:
-    """Tiles for an index of ``n_index`` rows.
-
-    At most ``TILE_ROWS`` rows per tile bounds a group's memory; below that,
-    the index is still spread over the cluster's parallelism as long as
-    tiles keep at least ``MIN_TILE_ROWS`` rows, since every tile receives a
-    copy of the queries.
-    """
-    by_size = math.ceil(n_index / TILE_ROWS)
-    by_parallelism = min(parallelism, math.ceil(n_index / MIN_TILE_ROWS))
-    return max(1, by_size, by_parallelism)
-
-
 def round_half_away(values: np.ndarray, decimals: int = 6) -> np.ndarray:
     scale = 10.0 ** decimals
     return np.sign(values) * np.floor(np.abs(values) * scale + 0.5) / scale
@@ -143,6 +126,27 @@ def _kernel(dim: int, exclude_self: bool, bucket_ids: bool = False, metric: str
     return run
 
 
+def _scan(queries, dim: int, exclude_self: bool, bucket_ids: bool, metric: str):
+    """Reads index rows batch by batch and returns each query's best k of all of them."""
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        best: list[pd.DataFrame] = []
+        for frame in frames:
+            found = _local_top_k(queries.value, frame, dim, exclude_self, bucket_ids, metric)
+            if len(found):
+                best.append(found)
+            if sum(map(len, best)) > SCORE_CELLS // 4:
+                best = [cut_candidates(pd.concat(best), metric)]
+        if best:
+            yield cut_candidates(pd.concat(best), metric)
+    return run
+
+
+def cut_candidates(candidates: pd.DataFrame, metric: str = "cosine") -> pd.DataFrame:
+    """Each query's best k candidates."""
+    ordered = candidates.sort_values(["qid", "score", "key"], ascending=[True, metric == "l2", True])
+    return ordered[ordered.groupby("qid").cumcount() < ordered["k"]]
+
+
 def top_k(queries: DataFrame, index: DataFrame, dim: int, *, exclude_self: bool = False,
           tiles: int | None = None, blocks: int | None = None, bucket_ids: bool = False,
           metric: str = "cosine") -> DataFrame:
@@ -155,24 +159,29 @@ def top_k(queries: DataFrame, index: DataFrame, dim: int, *, exclude_self: bool
     given as feature-hashing bucket ids (see ``hashed_token_buckets``).
     ``metric`` is 'cosine' (default), 'dot' or 'l2'; with 'l2' the score is
     the Euclidean distance and ranks ascend.  All three rank unit vectors
-    alike.
+    alike.  ``tiles`` deals the index to so many tasks first; by default only
+    an index read as too few parts is dealt out.  ``blocks`` is the number of
+    parts in which the queries are sent.
     """
-    ship_package(queries.sparkSession)
-    if tiles is None:
-        tiles = index_tiles(index.count(), queries.sparkSession.sparkContext.defaultParallelism)
-    if blocks is None:
-        blocks = max(1, math.ceil(queries.count() / BLOCK_ROWS))
-    q = queries.select("qid", "vector", F.col("k").cast("int").alias("k")) \
-        .withColumn("block", F.pmod(F.xxhash64("qid"), F.lit(blocks)).cast("int")) \
-        .withColumn("tile", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
-    x = index.select("key", "vector") \
-        .withColumn("tile", F.pmod(F.xxhash64("key"), F.lit(tiles)).cast("int")) \
-        .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    qid_type = queries.schema["qid"].dataType
-    key_type = index.schema["key"].dataType
-    partial = q.groupBy("tile", "block").cogroup(x.groupBy("tile", "block")) \
-        .applyInPandas(_kernel(dim, exclude_self, bucket_ids, metric), _candidate_schema(qid_type, key_type))
-    return rank_candidates(partial, ascending=metric == "l2")
+    if metric not in METRICS:
+        raise ValueError(f"metric must be one of {METRICS}")
+    spark = queries.sparkSession
+    ship_package(spark)
+    asked = materialize(queries.select("qid", "vector", F.col("k").cast("int").alias("k")), "queries")
+    blocks = blocks or max(1, math.ceil(asked.count() / BLOCK_ROWS))
+    rows = index.select("key", "vector")
+    rows = rows.repartition(tiles) if tiles else spread(rows)
+    schema = _candidate_schema(queries.schema["qid"].dataType, index.schema["key"].dataType)
+    found = None
+    for block in range(blocks):
+        sent = spark.sparkContext.broadcast(asked.filter(F.pmod(F.xxhash64("qid"), F.lit(blocks)) == block).toPandas())
+        candidates = rows.mapInPandas(_scan(sent, dim, exclude_self, bucket_ids, metric), schema)
+        if blocks > 1:
+            # One block is finished and its queries are dropped before the next is sent.
+            candidates = materialize(candidates, "candidates")
+            sent.unpersist()
+        found = candidates if found is None else found.unionByName(candidates)
+    return rank_candidates(found, ascending=metric == "l2")
 
 
 def _candidate_schema(qid_type, key_type) -> T.StructType:
@@ -231,9 +240,12 @@ def ivf_lists(index: DataFrame, dim: int, n_lists: int | None = None, seed: int
     return assigned, centroids
 
 
-def _ivf_search(queries: DataFrame, assigned: DataFrame, unit_centroids: np.ndarray, dim: int,
-                n_probe: int, key_type, qid_type, exclude_self: bool = False) -> DataFrame:
-    """Top-k of every query over the ``n_probe`` lists nearest to it."""
+def search_lists(queries: DataFrame, assigned: DataFrame, unit_centroids: np.ndarray, dim: int, n_probe: int,
+                 exclude_self: bool = False) -> DataFrame:
+    """Top-k of every query over the ``n_probe`` lists nearest to it.
+
+    ``assigned`` has ``key``, ``vector`` and the ``list_id`` of its row of ``unit_centroids``.
+    """
     spark = queries.sparkSession
     ship_package(spark)
     shared = spark.sparkContext.broadcast(unit_centroids)
@@ -253,7 +265,7 @@ def _ivf_search(queries: DataFrame, assigned: DataFrame, unit_centroids: np.ndar
     q = probed.withColumn("tile", F.explode(F.sequence(F.lit(0), F.lit(tiles_per_list - 1))))
     x = lists.withColumn("tile", F.pmod(F.xxhash64("key"), F.lit(tiles_per_list)).cast("int"))
     partial = q.groupBy("list_id", "tile").cogroup(x.groupBy("list_id", "tile")) \
-        .applyInPandas(_kernel(dim, exclude_self), _candidate_schema(qid_type, key_type))
+        .applyInPandas(_kernel(dim, exclude_self), _candidate_schema(queries.schema["qid"].dataType, assigned.schema["key"].dataType))
     return rank_candidates(partial)
 
 
@@ -281,10 +293,8 @@ def calibrate_probes(queries: DataFrame, index: DataFrame, assigned: DataFrame,
         sample.unpersist()
         return 1
     n_probe = 1
-    key_type, qid_type = index.schema["key"].dataType, queries.schema["qid"].dataType
     while n_probe < n_lists:
-        found = _keys_by_query(_ivf_search(sample, assigned, unit_centroids, dim, n_probe, key_type, qid_type,
-                                           exclude_self))
+        found = _keys_by_query(search_lists(sample, assigned, unit_centroids, dim, n_probe, exclude_self))
         recall = float(np.mean([len(keys & found.get(q, set())) / len(keys) for q, keys in exact.items()]))
         if recall >= target_recall:
             break
@@ -311,8 +321,7 @@ def approx_top_k(queries: DataFrame, index: DataFrame, dim: int, n_probe: int |
         n_probe = calibrate_probes(queries, index, assigned, unit_centroids, dim, target_recall, sample_size,
                                    exclude_self)
     n_probe = max(1, min(unit_centroids.shape[0], n_probe))
-    return _ivf_search(queries, assigned, unit_centroids, dim, n_probe, index.schema["key"].dataType,
-                       queries.schema["qid"].dataType, exclude_self)
+    return search_lists(queries, assigned, unit_centroids, dim, n_probe, exclude_self)
 
 
 TOKEN_REGEX = r"[\p{L}\p{Nd}]+"

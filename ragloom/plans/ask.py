@@ -13,9 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ragloom.functions.replies import embedding_vectors
-from ragloom.models import HashingEmbedder, QuotingGenerator
-from ragloom.operators import answering, chunking, monitoring, search
-from ragloom.sources.tables import read_table
+from ragloom.models import HashingEmbedder, QuotingGenerator, TokenCounts
+from ragloom.operators import answering, chunking, embedding, history, monitoring, search
+from ragloom.operators.asking import ask_index
+from ragloom.operators.keywords import keyword_hits
+from ragloom.operators.search_index import SearchIndex
+from ragloom.session import scratch_path
+from ragloom.sources.tables import materialize, read_table
 
 DIM = 32
 SHARED_DIM = 64
@@ -120,6 +124,27 @@ def source_citation_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     return monitoring.source_citation_counts(nearest_chunks_batch(spark, table_dir))
 
 
+def ask_current_policies(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every request answered from the newest policy texts, over a search index built for them."""
+    deliveries = _t(spark, table_dir, "policy_deliveries")
+    embedder = TokenCounts("token-counts", SHARED_DIM)
+    chunks = history.refresh_chunks(deliveries)
+    index = SearchIndex(spark, scratch_path(spark, "policy-index"), SHARED_DIM)
+    index.sync(embedding.embed_chunks(chunks, embedder, history.newest_ingestion(deliveries), batch_size=64))
+    return ask_index(_t(spark, table_dir, "ask_requests"), _t(spark, table_dir, "question_presets"), index, embedder, QuotingGenerator())
+
+
+def keyword_search_chunks(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The best indexed chunks for every request by keyword relevance (BM25)."""
+    requests, chunks = _t(spark, table_dir, "ask_requests"), _t(spark, table_dir, "indexed_chunks")
+    asked = resolve_questions(spark, table_dir).join(requests.select("request_id", answering.requested_k(requests).alias("k")), "request_id")
+    # Equal questions are searched once.
+    shared = materialize(asked.groupBy("question", "k").agg(F.min("request_id").alias("qid")), "keyword-questions")
+    hits = keyword_hits(shared, chunks).join(shared, "qid").join(asked, ["question", "k"])
+    return hits.withColumnRenamed("key", "chunk_key").join(chunks.select("chunk_key", "source_file", "category"), "chunk_key") \
+        .select("request_id", F.col("rank").cast("int").alias("rank"), "chunk_key", "source_file", "category", "score")
+
+
 def parse_answers(spark: SparkSession, table_dir: str) -> DataFrame:
     """Answer text or a named error per recorded answer-model reply."""
     return answering.parse_answers(_t(spark, table_dir, "answer_responses"))

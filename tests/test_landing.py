@@ -11,7 +11,8 @@ import pytest
 
 from ragloom.models import HashingEmbedder
 from ragloom.operators.quality import GateFailure
-from ragloom.plans.jobs import refresh_corpus_job
+from ragloom.plans.erasure import erase_documents, outdated_files
+from ragloom.plans.jobs import read_bronze, refresh_corpus_job
 from ragloom.sources import landing
 from ragloom.sources.tables import append_evolving
 
@@ -96,6 +97,61 @@ def test_nulls_fractions_and_nested_fields_widen(spark):
                     "2.json": (None, None, None)}
 
 
+def test_numbers_widen_and_bare_values_are_set_aside(spark):
+    root = tempfile.mkdtemp(prefix="ragloom-numbers-")
+    model = HashingEmbedder("hashing", 16)
+    # made-up records for the test: a whole number, then a fraction, in nested fields too, and a string among records
+    bodies = [[_record(0, rate=1, review={"n": 1}, marks=[1]), "stray"], [_record(1, rate=1.5, review={"n": 0.5}, marks=[2.5])], [_record(2, rate=2**40)]]
+    files = [(f"{i}.json", json.dumps(body)) for i, body in enumerate(bodies)]
+    for day in range(3):
+        refresh_corpus_job(spark, _files(spark, files[:day + 1]), root, T0 + dt.timedelta(days=day), model)
+    rows = {r["source_path"]: (r["rate"], r["review"] and r["review"]["n"], r["marks"]) for r in read_bronze(spark, root).collect()}
+    assert rows == {"0.json": (1.0, 1.0, [1.0]), "1.json": (1.5, 0.5, [2.5]), "2.json": (2.0**40, None, None)}
+    assert [(r["file_path"], r["reason"]) for r in spark.read.parquet(f"{root}/quarantine").collect()] == [("0.json", "missing_source_file")]
+
+
+def _parquet_files(root):
+    return {os.path.join(folder, name) for folder, _, names in os.walk(root) for name in names if name.endswith((".parquet", ".json"))}
+
+
+def test_one_changed_document_rewrites_one_bucket(spark):
+    root = tempfile.mkdtemp(prefix="ragloom-small-")
+    model = HashingEmbedder("hashing", 16)
+    files = [("a.json", json.dumps([_record(i, content=f"text {i} " * 90) for i in range(60)]))]
+    refresh_corpus_job(spark, _files(spark, files), root, T0, model)
+    before = _parquet_files(root)
+    files.append(("b.json", json.dumps(_record(7, content="changed " * 30))))
+    gold, report = refresh_corpus_job(spark, _files(spark, files), root, T0 + dt.timedelta(days=1), model)
+    assert (report.bronze_added, report.buckets_rewritten, report.embedded) == (1, 1, 1)
+    written = _parquet_files(root) - before
+    for layer in ("silver", "gold"):
+        assert len({os.path.dirname(f) for f in written if f"/{layer}/data/" in f}) == 1
+    assert report.gold_rows == gold.count() == report.silver_current_rows < report.silver_total_rows
+    before = _parquet_files(root)
+    _, again = refresh_corpus_job(spark, _files(spark, files), root, T0 + dt.timedelta(days=1), model)
+    assert _parquet_files(root) == before
+    assert (again.gold_rows, again.silver_total_rows, again.bronze_rows) == (report.gold_rows, report.silver_total_rows, 61)
+
+
+def test_erased_documents_stay_away(spark):
+    root = tempfile.mkdtemp(prefix="ragloom-erase-")
+    model = HashingEmbedder("hashing", 16)
+    files = [("a.json", json.dumps([_record(i, content=f"secret{i} " * 20, path=f"{'apac' if i % 3 else 'APAC'}/{i}") for i in range(9)])),
+             ("b.json", json.dumps(_record(1, content="secret1 again " * 20, path="apac/1")))]
+    for day in (1, 2):
+        refresh_corpus_job(spark, _files(spark, files[:day]), root, T0 + dt.timedelta(days=day), model)
+    removed = erase_documents(spark, root, "apac/", 16).collect()
+    assert sorted(tuple(r)[1:] for r in removed) == [(1, 1, 1)] * 5 + [(2, 2, 1)]
+    assert erase_documents(spark, root, "apac/", 16).count() == 0 and outdated_files(spark, root, 16) == []
+    for name in ("bronze", "silver", "gold", "index"):
+        parts = {os.path.dirname(f) for f in _parquet_files(f"{root}/{name}") if f.endswith(".parquet") and "/lists/" not in f}
+        text = "content" if name == "bronze" else "chunk"
+        held = [r[0] for part in parts for r in spark.read.parquet(part).select(text).collect()]
+        assert sorted({t.split()[0] for t in held}) == ["secret0", "secret3", "secret6"]
+    _, report = refresh_corpus_job(spark, _files(spark, files), root, T0 + dt.timedelta(days=3), model)
+    assert report.bronze_added == 0 and report.gold_rows == 3 and not report.gold_written
+
+
 def test_null_and_clashing_fields_reach_bronze(spark):
     root = tempfile.mkdtemp(prefix="ragloom-names-")
     # a made-up record for the test, with field names that bronze uses itself
@@ -113,10 +169,11 @@ def test_missing_required_field_leaves_no_output(spark):
     with pytest.raises(GateFailure, match="category"):
         refresh_corpus_job(spark, _files(spark, [("b.json", json.dumps(lacking))]), root, T0, model)
     assert os.listdir(root) == []
+    # Once a delivery had the field, later ones may lack it.
     first = [("a.json", json.dumps(_record(1)))]
     refresh_corpus_job(spark, _files(spark, first), root, T0, model)
-    with pytest.raises(GateFailure, match="category"):
-        refresh_corpus_job(spark, _files(spark, first + [("b.json", json.dumps(lacking))]), root, T0, model)
+    refresh_corpus_job(spark, _files(spark, first + [("b.json", json.dumps(lacking))]), root, T0, model)
+    assert {r["source_path"]: r["category"] for r in read_bronze(spark, root).collect()} == {"a.json": "hr", "b.json": None}
 
 
 def test_broken_file_is_quarantined_once(spark):
