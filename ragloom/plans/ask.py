@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ragloom.functions.replies import embedding_vectors
 from ragloom.models import HashingEmbedder, QuotingGenerator, TokenCounts
-from ragloom.operators import answering, chunking, embedding, history, monitoring, search
+from ragloom.operators import answering, chunking, embedding, history, monitoring, relevance, search, wording
 from ragloom.operators.asking import ask_index
 from ragloom.operators.keywords import keyword_hits
 from ragloom.operators.search_index import SearchIndex
@@ -145,6 +145,20 @@ def keyword_search_chunks(spark: SparkSession, table_dir: str) -> DataFrame:
         .select("request_id", F.col("rank").cast("int").alias("rank"), "chunk_key", "source_file", "category", "score")
 
 
+def answers_to_reissue(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Answers that rest on policy text which was, or since became, superseded."""
+    requests = _t(spark, table_dir, "ask_requests")
+    answered = requests.join(unanswered_requests(spark, table_dir), "request_id", "left_anti")
+    return wording.answers_to_reissue(answered, nearest_chunks_batch(spark, table_dir), _t(spark, table_dir, "indexed_chunks"),
+                                      _t(spark, table_dir, "policy_deliveries"))
+
+
+def retrieval_recall_at_k(spark: SparkSession, table_dir: str, k: int = 5) -> DataFrame:
+    """How many of the chunks and files that reviewers marked are among the first k hits, exact and approximate."""
+    return relevance.retrieval_recall(_t(spark, table_dir, "relevance_labels"), _t(spark, table_dir, "search_probes"),
+                                      _t(spark, table_dir, "indexed_chunks"), k, DIM)
+
+
 def parse_answers(spark: SparkSession, table_dir: str) -> DataFrame:
     """Answer text or a named error per recorded answer-model reply."""
     return answering.parse_answers(_t(spark, table_dir, "answer_responses"))

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ragloom.operators import chunking, history, monitoring, quality, versions
+from ragloom.operators import chunking, history, monitoring, quality, versions, wording
 from ragloom.sources.tables import compact, read_table
 from ragloom.session import scratch_path
 
@@ -42,6 +42,11 @@ def latest_versions(spark: SparkSession, table_dir: str) -> DataFrame:
     return versions.latest_versions(deliveries(spark, table_dir))
 
 
+def policy_wording_changes(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Lines added to and removed from each document's text with every delivery."""
+    return wording.wording_changes(deliveries(spark, table_dir))
+
+
 def content_windows(spark: SparkSession, table_dir: str) -> DataFrame:
     """All 500/100 windows of every distinct version, before any length filter."""
     return chunking.content_windows(deliveries(spark, table_dir))
