@@ -82,7 +82,7 @@ def ingest_stage(spark: SparkSession, files: DataFrame, root: str, as_of: dt.dat
     if wanted.isEmpty():
         report.notes.append("no new landing files")
         return
-    fresh = materialize(files.join(wanted.select("file_id"), "file_id", "left_semi"), "landing-bodies")
+    fresh = landing.split_large_arrays(materialize(files.join(wanted.select("file_id"), "file_id", "left_semi"), "landing-bodies"))
     schema = landing.merge_saved_schema(spark, landing.infer_record_schema(fresh), f"{root}/landing_schema", check_columns)
     rejected = landing.quarantine_records(fresh).withColumn("quarantined_at", F.lit(as_of).cast("timestamp"))
     rows = landing.bronze_rows(fresh, as_of, environment, schema, extra_columns=True, check_columns=check_columns)

@@ -85,7 +85,7 @@ def _ingest(spark: SparkSession, stream: DataFrame, root: str, environment: str,
     bronze_root, quarantine_root = f"{root}/bronze", f"{root}/quarantine"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        files = unread(batch, batch_id).cache()
+        files = landing.split_large_arrays(unread(batch, batch_id)).cache()
         if files.isEmpty():
             files.unpersist()
             return
@@ -158,12 +158,12 @@ def _current_rows(spark: SparkSession, root: str, before: int, buckets: DataFram
 
 
 def stream_chunk_history(spark: SparkSession, deliveries_dir: str, schema: T.StructType, root: str,
-                         environment: str = "dev", files_per_batch: int = 1,
+                         environment: str = "dev", files_per_batch: int | None = 1,
                          n_buckets: int = LOG_BUCKETS, snapshot_every: int = 10) -> DataFrame:
     """Keeps the chunk history up to date from delivery files read as a stream.
 
-    Files must arrive in ingestion order and each must hold whole ingestion
-    batches; every distinct ``ingested_at`` is one refresh with that as_of.
+    Files must arrive in ingestion order, and each micro-batch must hold whole
+    ingestion batches: of ``files_per_batch`` files, or all that arrived; every distinct ``ingested_at`` is one refresh with that as_of.
     The history is an append-only event log, partitioned by a hash bucket of
     the document id: per micro-batch one write of the rows it opens and the
     current rows it closes.  Every ``snapshot_every`` micro-batches the current
@@ -190,8 +190,10 @@ def stream_chunk_history(spark: SparkSession, deliveries_dir: str, schema: T.Str
                 snapshot.withColumn("bucket", log_bucket(n_buckets)).write.mode("overwrite") \
                     .partitionBy("bucket").parquet(f"{root}/chunk_current/batch_id={batch_id}")
 
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(deliveries_dir)
-    drain(stream, handle, f"{root}/_checkpoints/chunks")
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    drain(reader.parquet(deliveries_dir), handle, f"{root}/_checkpoints/chunks")
     return fold_history_log(read_stream_table(spark, log_root, merge_schema=False)).select(*history.SILVER_COLUMNS)
 
 

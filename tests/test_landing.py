@@ -63,6 +63,24 @@ def test_first_arrival_and_quarantine(spark):
     assert landing.overwritten_files(files).first()["read_file_id"] == 1
 
 
+def test_large_arrays_are_split(spark):
+    # made-up bodies for the test: arrays that are split, cut off or hold tricky text, and a large object
+    records = [_record(i, note='"],[{\\' * 3) for i in range(40)]
+    bodies = [("a.json", json.dumps(records, indent=1)), ("b.json", json.dumps(records)[:-9]), ("c.json", json.dumps(_record(99))), ("d.json", " [ ] "), ("e.json", json.dumps(records) + " x")]
+    files = _files(spark, bodies)
+    split = landing.split_large_arrays(files, 900)
+    assert split.filter("file_path = 'a.json'").count() > 10 and split.filter("file_path = 'b.json'").count() == 1
+    assert sorted(map(repr, landing.parse_landing_json(split).collect())) == sorted(map(repr, landing.parse_landing_json(files).collect()))
+    assert landing.split_large_arrays(files) is files
+
+
+def test_a_file_above_the_limit_of_spark_gives_all_records(spark):
+    # a made-up body of 140 MB for the test
+    record = json.dumps(_record(1, content="long " * 200_000))
+    bronze = landing.bronze_rows(landing.split_large_arrays(_files(spark, [("big.json", "[" + ",".join([record] * 140) + "]")])), T0)
+    assert bronze.select("source_file", "content_hash").groupBy("source_file", "content_hash").count().collect()[0]["count"] == 140
+
+
 def test_field_profile(spark):
     files = _files(spark, [("a.json", json.dumps([_record(1, owner=None, n=1), _record(2, owner="x", n="one")]))])
     got = {r["field"]: (r["json_type"], r["n_records"], r["n_null"])
