@@ -7,8 +7,8 @@
     python -m ragloom evaluate <lake_root> <table_folder> <output_folder>
     python -m ragloom erase <lake_root> <document_folder>
 
-``report`` runs one function of ``ragloom.plans`` (refresh, gold, ask or
-landing) over a folder of ``<table>.parquet`` files and writes the result as
+``report`` runs one function of ``ragloom.plans`` (refresh, gold, ask, landing,
+layers or streams) over a folder of ``<table>.parquet`` files and writes the result as
 Parquet.  ``refresh`` runs ingestion, chunk history and embeddings over a
 landing folder with the offline hashing embedder; applications with a real
 model call ``ragloom.plans.jobs.refresh_corpus_job`` with their own embedder.
@@ -32,12 +32,12 @@ from pyspark.sql import SparkSession
 from ragloom.models import HashingEmbedder, QuotingGenerator
 from ragloom.operators.asking import ask_index, outcome_totals, require_answers
 from ragloom.operators.search_index import SearchIndex
-from ragloom.plans import ask, gold, landing, refresh
+from ragloom.plans import ask, gold, landing, layers, refresh, streams
 from ragloom.plans.erasure import erase_documents, outdated_files
 from ragloom.plans.jobs import refresh_folder_job
 from ragloom.sources.tables import read_table
 
-REPORT_MODULES = (refresh, gold, ask, landing)
+REPORT_MODULES = (refresh, gold, ask, landing, layers, streams)
 
 
 def _report(name: str):
