@@ -10,6 +10,7 @@ import tempfile
 import pytest
 
 from ragloom.models import HashingEmbedder
+from ragloom.operators.asking import EvaluationFailed
 from ragloom.operators.quality import GateFailure
 from ragloom.plans.erasure import erase_documents, outdated_files
 from ragloom.plans.jobs import read_bronze, refresh_corpus_job
@@ -247,3 +248,12 @@ def test_refresh_command_over_a_landing_folder(spark, capsys):
     bronze = spark.read.parquet(f"{base}/lake/bronze")
     assert sorted(r[0] for r in bronze.select("source_path").distinct().collect()) == ["raw/2025/a.json",
                                                                                       "raw/2025/b.json"]
+    # made-up questions for the test; the last one asks for no hits
+    spark.createDataFrame([(1, None, "alpha alpha", 1), (2, None, "beta", 0)], "request_id long, preset string, question string, num_results int") \
+        .write.parquet(f"{base}/tables/ask_requests.parquet")
+    spark.createDataFrame([("p", "gamma", True)], "preset string, question string, is_default boolean").write.parquet(f"{base}/tables/question_presets.parquet")
+    assert main(["ask", f"{base}/lake", f"{base}/tables", f"{base}/answers", "--dim", "16"]) == 0
+    assert json.loads(capsys.readouterr().out.strip().splitlines()[-1]) == {"bad_k": 1, "ok": 1}
+    with pytest.raises(EvaluationFailed, match="bad_k: 1"):
+        main(["evaluate", f"{base}/lake", f"{base}/tables", f"{base}/evaluated", "--dim", "16"])
+    assert spark.read.parquet(f"{base}/evaluated").count() == 2
