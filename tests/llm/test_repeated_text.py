@@ -5,7 +5,10 @@ from __future__ import annotations
 import hashlib
 import random
 
-from ragloom.llm.repeated_text import remove_repeated_text
+import numpy as np
+import pyarrow as pa
+
+from ragloom.llm.repeated_text import _send_strings, phrases, remove_repeated_text
 
 
 def by_hand(rows, length):
@@ -42,3 +45,13 @@ def test_equals_a_scan_over_all_strings(spark):
 
 def test_empty_table(spark):
     assert remove_repeated_text(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_phrases_are_sent_once_not_string_by_string():
+    rng = random.Random(1)
+    text = "".join(rng.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(20_000))
+    trigger, _, _, first, more = phrases(np.frombuffer(text.encode(), np.uint8), np.array([0, len(text)]))
+    assert more.sum() + len(trigger) == len(text) - 49
+    batch = pa.RecordBatch.from_pydict({"doc": [1], "text_key": [1], "text": [text], "open": [(first << 8 | more).tolist()]})
+    sent = sum(len(b) for part in _send_strings(3, 50, 20)([batch]) for b in part["strings"].to_pylist())
+    assert sent < 8 * len(text)  # string by string it is 50 bytes for each byte of text
