@@ -33,8 +33,11 @@ from ragloom.session import ship_package
 from ragloom.sources.tables import materialize, spread
 
 TILE_ROWS = 50_000
-BLOCK_ROWS = 20_000
+#: Queries sent to the index at a time.
+BLOCK_ROWS = 100_000
 SCORE_CELLS = 4_000_000
+#: Queries and index rows scored at a time.
+QUERY_ROWS, INDEX_ROWS = 256, 2_048
 
 
 def round_half_away(values: np.ndarray, decimals: int = 6) -> np.ndarray:
@@ -48,73 +51,101 @@ def _matrix(series: pd.Series, dim: int, bucket_ids: bool = False) -> np.ndarray
     if bucket_ids:
         return np.vstack([np.bincount(np.asarray(v, dtype=np.int64), minlength=dim).astype(np.float64)
                           for v in series])
-    return np.vstack([np.asarray(v, dtype=np.float64) for v in series])
+    return np.concatenate(series.to_numpy()).astype(np.float64).reshape(len(series), -1)
 
 
 METRICS = ("cosine", "dot", "l2")
 
 
 def _similarity(q: np.ndarray, x: np.ndarray, metric: str) -> np.ndarray:
-    """Ranking similarity, higher is better; for l2 the negated distance."""
-    if metric == "cosine":
-        return q @ x.T
-    if metric == "dot":
+    """Ranking similarity of all pairs, higher is better; for l2 the negated distance."""
+    if metric != "l2":
         return q @ x.T
     squared = (q * q).sum(axis=1)[:, None] + (x * x).sum(axis=1)[None, :] - 2.0 * (q @ x.T)
     return -np.sqrt(np.maximum(squared, 0.0))
 
 
-def _local_top_k(queries: pd.DataFrame, index: pd.DataFrame, dim: int, exclude_self: bool,
-                 bucket_ids: bool = False, metric: str = "cosine") -> pd.DataFrame:
-    """Each query's best k rows of this index tile: (qid, key, score, k).
+class _Questions:
+    """The queries of one task, and for each the score that its best k so far reach.
 
-    ``score`` is the rounded cosine or dot similarity, or for ``l2`` the
-    rounded Euclidean distance.
+    All pairs are scored in blocks that fit a processor's cache, for cosine in
+    single precision.  Only pairs that come within its error of a query's best k
+    are scored again in double precision and ranked, so the result is exact.
     """
-    empty = pd.DataFrame({"qid": pd.Series(dtype=queries["qid"].dtype if len(queries) else "object"),
-                          "key": pd.Series(dtype=index["key"].dtype if len(index) else "object"),
-                          "score": pd.Series(dtype="float64"), "k": pd.Series(dtype="int32")})
-    if len(queries) == 0 or len(index) == 0:
-        return empty
-    q = _matrix(queries["vector"], dim, bucket_ids)
-    x = _matrix(index["vector"], dim, bucket_ids)
-    if metric == "cosine":
-        q = q / np.linalg.norm(q, axis=1, keepdims=True)
-        x = x / np.linalg.norm(x, axis=1, keepdims=True)
-    keys = index["key"].to_numpy()
-    order_keys = np.argsort(keys, kind="stable")
-    key_rank = np.empty(len(keys), dtype=np.int64)
-    key_rank[order_keys] = np.arange(len(keys))
-    qids = queries["qid"].to_numpy()
-    ks = np.maximum(queries["k"].to_numpy().astype(np.int64), 0)
-    n = len(keys)
-    out_q, out_k, out_s, out_limit = [], [], [], []
-    step = max(1, SCORE_CELLS // max(1, n))
-    for start in range(0, len(q), step):
-        block_k = ks[start:start + step]
-        scores = round_half_away(_similarity(q[start:start + step], x, metric))
-        if exclude_self:
-            scores[qids[start:start + step][:, None] == keys[None, :]] = -np.inf
-        scores[~np.isfinite(scores)] = -np.inf
-        widest = int(min(block_k.max(initial=0), n))
-        if widest == 0:
-            continue
-        # every row keeps at least its k best; ties at the k-th score stay candidates
-        threshold = np.partition(scores, n - widest, axis=1)[:, n - widest]
-        rows, cols = np.nonzero((scores >= threshold[:, None]) & np.isfinite(scores))
-        values = scores[rows, cols]
+
+    def __init__(self, queries: pd.DataFrame, dim: int, exclude_self: bool, bucket_ids: bool, metric: str):
+        # Queries that want equally many rows stand together: a block looks for the most that one of them wants.
+        queries = queries[queries["k"] > 0].sort_values("k", kind="stable")
+        self.dim, self.exclude_self, self.bucket_ids, self.metric = dim, exclude_self, bucket_ids, metric
+        vectors, finite = self._vectors(queries["vector"])
+        self.ids, self.k, self.vectors = queries["qid"].to_numpy()[finite], queries["k"].to_numpy()[finite].astype(np.int64), vectors[finite]
+        self.floor = np.full(len(self.ids), -np.inf)
+
+    def _vectors(self, series: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+        """The vectors as rows, for cosine of length 1, and which of them are finite; the others match nothing."""
+        found = _matrix(series, self.dim, self.bucket_ids)
+        if self.metric == "cosine":
+            found = found / np.linalg.norm(found, axis=1, keepdims=True)
+        return found, np.isfinite(found).all(axis=1)
+
+    def search(self, index: pd.DataFrame) -> pd.DataFrame:
+        """Each query's best k rows of ``index``, without those that can't be among its best k so far: (qid, key, score, k).
+
+        ``score`` is the rounded cosine or dot similarity, or for ``l2`` the
+        rounded Euclidean distance.
+        """
+        x, finite = self._vectors(index["vector"])
+        keys, x = index["key"].to_numpy()[finite], x[finite]
+        key_rank = np.empty(len(keys), dtype=np.int64)
+        key_rank[np.argsort(keys, kind="stable")] = np.arange(len(keys))
+        if len(keys) and len(self.k):
+            # Of equal vectors only the first keys can be among a query's best.
+            _, same = np.unique(np.ascontiguousarray(x).view(f"V{8 * x.shape[1]}").reshape(-1), return_inverse=True)
+            order = np.lexsort((key_rank, same))
+            new = np.flatnonzero(np.diff(same[order], prepend=-1))
+            place = np.arange(len(order)) - np.repeat(new, np.diff(new, append=len(order)))
+            kept = np.sort(order[place < self.k[-1] + self.exclude_self])
+            keys, x, key_rank = keys[kept], x[kept], key_rank[kept]
+        found = [self._block(slice(at, at + QUERY_ROWS), keys, key_rank, x, narrow)
+                 for narrow in [x.astype(np.float32) if self.metric == "cosine" else x] if len(keys)
+                 for at in range(0, len(self.ids), QUERY_ROWS)]
+        rows, cols, values = (np.concatenate([f[i] for f in found] or [np.zeros(0, np.int64)]) for i in range(3))
+        return pd.DataFrame({"qid": self.ids[rows], "key": keys[cols], "score": (-values if self.metric == "l2" else values).astype(np.float64),
+                             "k": self.k[rows].astype(np.int32)})
+
+    def _block(self, block: slice, keys: np.ndarray, key_rank: np.ndarray, x: np.ndarray, narrow: np.ndarray) -> tuple[np.ndarray, ...]:
+        q, ids, k, floor = self.vectors[block], self.ids[block], self.k[block], self.floor[block]
+        widest = int(k[-1])
+        # Rounding to six decimals, and the error of the first pass.
+        margin = 2e-6 + 2.4e-7 * self.dim * (np.linalg.norm(q, axis=1) * np.sqrt((x * x).sum(axis=1).max()) if self.metric != "cosine" else 1.0)
+        least, asked = floor - margin, q.astype(narrow.dtype)
+        hits = []
+        for at in range(0, len(keys), INDEX_ROWS):
+            scores = _similarity(asked, narrow[at:at + INDEX_ROWS], self.metric)
+            if at == 0 and scores.shape[1] > widest and np.isinf(floor).any():
+                known = np.where(np.isfinite(scores), scores, -np.inf)
+                if self.exclude_self:
+                    known[ids[:, None] == keys[None, :INDEX_ROWS]] = -np.inf
+                least = np.maximum(least, np.partition(known, -widest, axis=1)[:, -widest] - margin)
+            hit = np.flatnonzero(scores >= least.astype(narrow.dtype)[:, None])
+            hits.append((hit // scores.shape[1], hit % scores.shape[1] + at))
+        rows, cols = (np.concatenate(h) for h in zip(*hits))
+        if self.metric == "l2":
+            values = -np.linalg.norm(q[rows] - x[cols], axis=1)
+        else:
+            values = np.einsum("ij,ij->i", q[rows], x[cols])
+        values = round_half_away(values)
+        kept = np.isfinite(values)
+        if self.exclude_self:
+            kept &= ids[rows] != keys[cols]
+        rows, cols, values = rows[kept], cols[kept], values[kept]
         order = np.lexsort((key_rank[cols], -values, rows))
         rows, cols, values = rows[order], cols[order], values[order]
-        first = np.searchsorted(rows, np.arange(len(block_k)))
-        keep = (np.arange(len(rows)) - first[rows]) < block_k[rows]
-        out_q.append(qids[start:start + step][rows[keep]])
-        out_k.append(keys[cols[keep]])
-        out_s.append(-values[keep] if metric == "l2" else values[keep])
-        out_limit.append(block_k[rows[keep]])
-    if not out_q:
-        return empty
-    return pd.DataFrame({"qid": np.concatenate(out_q), "key": np.concatenate(out_k),
-                         "score": np.concatenate(out_s), "k": np.concatenate(out_limit).astype(np.int32)})
+        place = np.arange(len(rows)) - np.searchsorted(rows, np.arange(len(ids)))[rows]
+        last = place == k[rows] - 1
+        floor[rows[last]] = np.maximum(floor[rows[last]], values[last])
+        kept = place < k[rows]
+        return rows[kept] + block.start, cols[kept], values[kept]
 
 
 def _kernel(dim: int, exclude_self: bool, bucket_ids: bool = False, metric: str = "cosine"):
@@ -122,18 +153,29 @@ def _kernel(dim: int, exclude_self: bool, bucket_ids: bool = False, metric: str
         raise ValueError(f"metric must be one of {METRICS}")
 
     def run(queries: pd.DataFrame, index: pd.DataFrame) -> pd.DataFrame:
-        return _local_top_k(queries, index, dim, exclude_self, bucket_ids, metric)
+        return _Questions(queries, dim, exclude_self, bucket_ids, metric).search(index)
     return run
 
 
+def _tiles(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of all frames in frames of about ``TILE_ROWS``."""
+    held: list[pd.DataFrame] = []
+    for frame in frames:
+        held.append(frame)
+        if sum(map(len, held)) >= TILE_ROWS:
+            yield pd.concat(held)
+            held = []
+    if held:
+        yield pd.concat(held)
+
+
 def _scan(queries, dim: int, exclude_self: bool, bucket_ids: bool, metric: str):
-    """Reads index rows batch by batch and returns each query's best k of all of them."""
+    """Reads index rows tile by tile and returns each query's best k of all of them."""
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        best: list[pd.DataFrame] = []
-        for frame in frames:
-            found = _local_top_k(queries.value, frame, dim, exclude_self, bucket_ids, metric)
-            if len(found):
-                best.append(found)
+        questions, best = None, []
+        for tile in _tiles(frames):
+            questions = questions or _Questions(queries.value, dim, exclude_self, bucket_ids, metric)
+            best.append(questions.search(tile))
             if sum(map(len, best)) > SCORE_CELLS // 4:
                 best = [cut_candidates(pd.concat(best), metric)]
         if best:
@@ -255,16 +297,22 @@ def search_lists(queries: DataFrame, assigned: DataFrame, unit_centroids: np.nda
         c = shared.value
         m = _matrix(vectors, c.shape[1])
         m = m / np.linalg.norm(m, axis=1, keepdims=True)
-        best = np.argsort(-(m @ c.T), axis=1, kind="stable")[:, :n_probe]
-        return pd.Series([row.astype(np.int32).tolist() for row in best])
+        step = max(1, SCORE_CELLS // 4 // len(c))
+        best = [np.argsort(-(m[at:at + step] @ c.T), axis=1, kind="stable")[:, :n_probe].astype(np.int32) for at in range(0, len(m), step)]
+        return pd.Series([row for block in best for row in block.tolist()])
 
     probed = queries.select("qid", "vector", "k").withColumn("list_id", F.explode(nearest_lists("vector")))
     lists = assigned.select("key", "vector", "list_id")
     largest = lists.groupBy("list_id").count().agg(F.max("count")).first()[0] or 1
     tiles_per_list = max(1, math.ceil(largest / TILE_ROWS))
-    q = probed.withColumn("tile", F.explode(F.sequence(F.lit(0), F.lit(tiles_per_list - 1))))
-    x = lists.withColumn("tile", F.pmod(F.xxhash64("key"), F.lit(tiles_per_list)).cast("int"))
-    partial = q.groupBy("list_id", "tile").cogroup(x.groupBy("list_id", "tile")) \
+    # Many queries may probe one list: they are dealt out as well, so that no task holds all of them.
+    asked = 0 if queries.count() <= TILE_ROWS else probed.groupBy("list_id").count().agg(F.max("count")).first()[0]
+    parts = max(1, math.ceil(asked / TILE_ROWS))
+    q = probed.withColumn("tile", F.explode(F.sequence(F.lit(0), F.lit(tiles_per_list - 1)))) \
+        .withColumn("part", F.pmod(F.xxhash64("qid"), F.lit(parts)).cast("int"))
+    x = lists.withColumn("tile", F.pmod(F.xxhash64("key"), F.lit(tiles_per_list)).cast("int")) \
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    partial = q.groupBy("list_id", "tile", "part").cogroup(x.groupBy("list_id", "tile", "part")) \
         .applyInPandas(_kernel(dim, exclude_self), _candidate_schema(queries.schema["qid"].dataType, assigned.schema["key"].dataType))
     return rank_candidates(partial)
 

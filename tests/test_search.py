@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -148,3 +149,25 @@ def test_approximate_self_join_skips_own_id(spark):
     for r in approx:
         found.setdefault(r["qid"], set()).add(r["key"])
     assert np.mean([len(exact[q] & found.get(q, set())) / len(exact[q]) for q in exact]) >= 0.9
+
+
+@pytest.mark.parametrize("metric", search.METRICS)
+def test_later_tiles_return_only_rows_that_reach_the_best_so_far(metric):
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(6_000, 8)).round(1)
+    vectors[17] = np.nan
+    index = pd.DataFrame({"key": np.arange(6_000), "vector": list(vectors)})
+    asked = pd.DataFrame({"qid": np.arange(300), "vector": list(vectors[:300] + 0.01), "k": np.where(np.arange(300) % 9, 3, 40)})
+    questions = search._Questions(asked, 8, False, False, metric)
+    first, second = questions.search(index), questions.search(index.assign(key=index["key"] + 10_000))
+    again = questions.search(index.assign(vector=[v * -0.5 for v in vectors]).iloc[:50])
+    assert len(first) == asked["k"].sum() - 3 and len(again) < len(asked)
+    both = search.cut_candidates(pd.concat([first, second]), metric)
+    for qid in (0, 1, 5, 9, 299):
+        q, x = vectors[qid] + 0.01, np.vstack([vectors, vectors])
+        with np.errstate(invalid="ignore"):
+            score = {"dot": x @ q, "l2": -np.linalg.norm(x - q, axis=1), "cosine": x @ q / np.linalg.norm(x, axis=1) / np.linalg.norm(q)}[metric]
+        score = np.where(np.isnan(score), -np.inf, search.round_half_away(score))
+        keys = np.concatenate([index["key"], index["key"] + 10_000])
+        best = np.lexsort((keys, -score))[:asked["k"][qid]]
+        assert both[both["qid"] == qid]["key"].tolist() == keys[best].tolist()
