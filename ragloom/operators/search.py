@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -253,9 +253,30 @@ def usable(vector, dim: int):
 # Approximate search (inverted file)
 # ---------------------------------------------------------------------------
 
-def _unit(vector):
-    norm = F.sqrt(F.aggregate(vector, F.lit(0.0).cast("double"), lambda a, v: a + v.cast("double") * v.cast("double")))
-    return F.transform(vector, lambda v: v.cast("double") / norm)
+def _unit_rows(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-300)
+
+
+def _nearest_lists(unit_vectors: np.ndarray, unit_centroids: np.ndarray, n: int) -> np.ndarray:
+    """The ``n`` lists nearest to each vector, the nearest first."""
+    step = max(1, SCORE_CELLS // 4 // len(unit_centroids))
+    return np.concatenate([np.argsort(-(unit_vectors[at:at + step] @ unit_centroids.T), axis=1, kind="stable")[:, :n].astype(np.int32)
+                           for at in range(0, len(unit_vectors), step)] or [np.zeros((0, n), np.int32)])
+
+
+def nearest_list(spark: SparkSession, unit_centroids: np.ndarray):
+    """A function of a vector column: the list whose centre is nearest, and 0 for a vector of another length."""
+    ship_package(spark)
+    shared = spark.sparkContext.broadcast(unit_centroids)
+
+    @F.pandas_udf(T.IntegerType())
+    def nearest(vectors: pd.Series) -> pd.Series:
+        centres = shared.value
+        matrix = np.vstack([v if v is not None and len(v) == centres.shape[1] else np.zeros(centres.shape[1]) for v in vectors]) if len(vectors) else np.zeros((0, centres.shape[1]))
+        step = max(1, SCORE_CELLS // 4 // len(centres))
+        return pd.Series(np.concatenate([np.argmax(matrix[at:at + step] @ centres.T, axis=1) for at in range(0, len(matrix), step)] or [[]]).astype(np.int32))
+
+    return nearest
 
 
 def ivf_lists(index: DataFrame, dim: int, n_lists: int | None = None, seed: int = 7,
@@ -264,7 +285,7 @@ def ivf_lists(index: DataFrame, dim: int, n_lists: int | None = None, seed: int
 
     Centroids are learned from a seeded sample of at most about
     ``train_rows`` rows; every row is then assigned to its nearest centroid
-    by the distributed model.  Returns the index with a ``list_id`` column
+    where it lies, and written once.  Returns the index with a ``list_id`` column
     and the centroid matrix (``n_lists x dim``, about the square root of the
     index size, so small by construction).
     """
@@ -273,13 +294,18 @@ def ivf_lists(index: DataFrame, dim: int, n_lists: int | None = None, seed: int
 
     n_index = index.count()
     n_lists = n_lists or max(1, int(math.sqrt(max(n_index, 1))))
-    features = index.withColumn("features", array_to_vector(_unit(F.col("vector"))))
-    training = features if n_index <= train_rows else features.sample(fraction=train_rows / n_index, seed=seed)
-    model = KMeans(k=n_lists, seed=seed, maxIter=max_iter, featuresCol="features",
-                   predictionCol="list_id", distanceMeasure="cosine").fit(training)
+    ship_package(index.sparkSession)
+
+    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    def unit(vectors: pd.Series) -> pd.Series:
+        return pd.Series(list(_unit_rows(_matrix(vectors, dim))))
+
+    training = index if n_index <= train_rows else index.sample(fraction=train_rows / n_index, seed=seed)
+    model = KMeans(k=n_lists, seed=seed, maxIter=max_iter, featuresCol="features", distanceMeasure="cosine") \
+        .fit(spread(training.select("vector")).select(array_to_vector(unit("vector")).alias("features")))
     centroids = np.vstack([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
-    assigned = model.transform(features).drop("features")
-    return assigned, centroids
+    nearest = nearest_list(index.sparkSession, _unit_rows(centroids))
+    return materialize(index.withColumn("list_id", nearest("vector")), "listed-vectors"), centroids
 
 
 def search_lists(queries: DataFrame, assigned: DataFrame, unit_centroids: np.ndarray, dim: int, n_probe: int,
@@ -294,12 +320,7 @@ def search_lists(queries: DataFrame, assigned: DataFrame, unit_centroids: np.nda
 
     @F.pandas_udf(T.ArrayType(T.IntegerType()))
     def nearest_lists(vectors: pd.Series) -> pd.Series:
-        c = shared.value
-        m = _matrix(vectors, c.shape[1])
-        m = m / np.linalg.norm(m, axis=1, keepdims=True)
-        step = max(1, SCORE_CELLS // 4 // len(c))
-        best = [np.argsort(-(m[at:at + step] @ c.T), axis=1, kind="stable")[:, :n_probe].astype(np.int32) for at in range(0, len(m), step)]
-        return pd.Series([row for block in best for row in block.tolist()])
+        return pd.Series(_nearest_lists(_unit_rows(_matrix(vectors, dim)), shared.value, n_probe).tolist())
 
     probed = queries.select("qid", "vector", "k").withColumn("list_id", F.explode(nearest_lists("vector")))
     lists = assigned.select("key", "vector", "list_id")
@@ -317,37 +338,31 @@ def search_lists(queries: DataFrame, assigned: DataFrame, unit_centroids: np.nda
     return rank_candidates(partial)
 
 
-def _keys_by_query(df: DataFrame) -> dict:
-    found: dict = {}
-    for row in df.select("qid", "key").collect():
-        found.setdefault(row["qid"], set()).add(row["key"])
-    return found
-
-
 def calibrate_probes(queries: DataFrame, index: DataFrame, assigned: DataFrame, unit_centroids: np.ndarray,
                      dim: int, target_recall: float, sample_size: int, exclude_self: bool = False) -> int:
     """Smallest number of probed lists whose recall meets ``target_recall``.
 
     Recall is measured on a sample of queries (the ``sample_size`` with the
     smallest id hash, so the sample is deterministic) against their exact
-    top-k.  Probe counts double from one list until the target is met; the
-    sample is the only data collected, and it is bounded by
-    ``sample_size * k`` keys.
+    top-k.  A search finds just those of them that lie in the lists it probes,
+    so their lists tell the recall of every number of lists at once.  Probe counts
+    double from one list until the target is met; the sample is the only data
+    collected, and it is bounded by ``sample_size * k`` rows.
     """
     n_lists = unit_centroids.shape[0]
-    sample = queries.orderBy(F.xxhash64("qid"), "qid").limit(sample_size).cache()
-    exact = _keys_by_query(top_k(sample, index, dim, exclude_self=exclude_self))
-    if not exact:
-        sample.unpersist()
+    sample = materialize(queries.orderBy(F.xxhash64("qid"), "qid").limit(sample_size), "sample-queries")
+    exact = top_k(sample, index, dim, exclude_self=exclude_self).select("qid", "key").distinct()
+    held = exact.join(assigned.select("key", "list_id"), "key").groupBy("qid", "key").agg(F.collect_set("list_id").alias("lists")).collect()
+    if not held:
         return 1
+    asked = sample.select("qid", "vector").toPandas().drop_duplicates("qid")
+    near = _nearest_lists(_unit_rows(_matrix(asked["vector"], dim)), unit_centroids, n_lists)
+    # For each query the place of every list in the order in which it probes them.
+    places = dict(zip(asked["qid"], np.argsort(near, axis=1)))
+    found = pd.DataFrame([(row["qid"], places[row["qid"]][row["lists"]].min()) for row in held], columns=["qid", "place"])
     n_probe = 1
-    while n_probe < n_lists:
-        found = _keys_by_query(search_lists(sample, assigned, unit_centroids, dim, n_probe, exclude_self))
-        recall = float(np.mean([len(keys & found.get(q, set())) / len(keys) for q, keys in exact.items()]))
-        if recall >= target_recall:
-            break
+    while n_probe < n_lists and (found["place"] < n_probe).groupby(found["qid"]).mean().mean() < target_recall:
         n_probe = min(n_lists, n_probe * 2)
-    sample.unpersist()
     return n_probe
 
 
@@ -364,7 +379,7 @@ def approx_top_k(queries: DataFrame, index: DataFrame, dim: int, n_probe: int |
     ``exclude_self`` it serves as an approximate all-pairs neighbour join.
     """
     assigned, centroids = ivf_lists(index, dim, n_lists)
-    unit_centroids = centroids / np.maximum(np.linalg.norm(centroids, axis=1, keepdims=True), 1e-300)
+    unit_centroids = _unit_rows(centroids)
     if n_probe is None:
         n_probe = calibrate_probes(queries, index, assigned, unit_centroids, dim, target_recall, sample_size,
                                    exclude_self)

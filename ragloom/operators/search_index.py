@@ -17,14 +17,12 @@ from __future__ import annotations
 import uuid
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ragloom.operators import search
 from ragloom.operators.embedding import INDEX_COLUMNS, index_rows
-from ragloom.session import ship_package
 from ragloom.sources.buckets import load_state, note_written, save_state, unnamed_folders
 from ragloom.sources.tables import materialize
 
@@ -139,15 +137,7 @@ class SearchIndex:
         centroids = self._centroids()
         if centroids is None:
             return rows.withColumn("list_id", F.lit(0))
-        ship_package(self.spark)
-        shared, dim = self.spark.sparkContext.broadcast(centroids), self.dim
-
-        @F.pandas_udf(T.IntegerType())
-        def nearest(vectors: pd.Series) -> pd.Series:
-            matrix = np.vstack([v if v is not None and len(v) == dim else np.zeros(dim) for v in vectors])
-            return pd.Series(np.argmax(matrix @ shared.value.T, axis=1).astype(np.int32))
-
-        return rows.withColumn("list_id", nearest("embedding"))
+        return rows.withColumn("list_id", search.nearest_list(self.spark, centroids)("embedding"))
 
     def search(self, questions: DataFrame, approximate: bool = False) -> DataFrame:
         """(qid, rank, key, score): the best rows for every question (qid, vector, k), by cosine.

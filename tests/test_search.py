@@ -171,3 +171,28 @@ def test_later_tiles_return_only_rows_that_reach_the_best_so_far(metric):
         keys = np.concatenate([index["key"], index["key"] + 10_000])
         best = np.lexsort((keys, -score))[:asked["k"][qid]]
         assert both[both["qid"] == qid]["key"].tolist() == keys[best].tolist()
+
+
+def test_rows_are_listed_once_and_probes_meet_the_recall(spark):
+    index, queries = _data(23, 600, 40, 8)
+    rows = spark.createDataFrame([(key, v.tolist()) for key, v in index], "key string, vector array<float>")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(frames):
+        for frame in frames:
+            read.add(len(frame))
+            yield frame
+
+    assigned, centroids = search.ivf_lists(rows.mapInPandas(counted, rows.schema), 8, n_lists=12)
+    before = read.value
+    centroids = centroids / np.linalg.norm(centroids, axis=1, keepdims=True)
+    asked = spark.createDataFrame([(qid, v.tolist(), 5) for qid, v in queries], "qid bigint, vector array<float>, k int")
+    n_probe = search.calibrate_probes(asked, rows, assigned, centroids, 8, 0.9, 40)
+    exact = _brute(queries, index, lambda _: 5)
+
+    def recall(n):
+        found = {(r["qid"], r["key"]) for r in search.search_lists(asked, assigned, centroids, 8, n).collect()}
+        return np.mean([(qid, key) in found for qid, keys in exact.items() for key in keys])
+
+    assert recall(n_probe) >= 0.9 > recall(n_probe // 2)
+    assert read.value == before
