@@ -1,9 +1,10 @@
 """Exact and approximate top-k vector search as distributed joins.
 
-Exact search leaves the index where it is.  The queries travel to it in blocks
-of bounded size; each task multiplies them with the rows it reads and keeps only
-each query's best ``k``.  A final ``row_number`` per query over these candidates
-picks the winners.  No pair ever leaves a task and no index row is shuffled.
+Exact search sends the queries to the index in blocks of bounded size; each task
+multiplies them with the rows it reads and keeps only each query's best ``k``.  A
+final ``row_number`` per query over these candidates picks the winners.  No pair
+ever leaves a task.  For many queries the index is dealt out evenly first; few
+find it where it is.
 
 Scores are cosine similarities in double (dot product or Euclidean distance
 on request), rounded half away from zero to six decimals; ties rank by the
@@ -35,9 +36,11 @@ from ragloom.sources.tables import materialize, spread
 TILE_ROWS = 50_000
 #: Queries sent to the index at a time.
 BLOCK_ROWS = 100_000
+#: Queries up to which the index is searched in the parts it is stored in.
+FEW_ROWS = 1_000
 SCORE_CELLS = 4_000_000
-#: Queries and index rows scored at a time.
-QUERY_ROWS, INDEX_ROWS = 256, 2_048
+#: Queries and index rows scored at a time, and index rows that give a first idea of a query's best.
+QUERY_ROWS, INDEX_ROWS, FIRST_ROWS = 512, 512, 4_096
 
 
 def round_half_away(values: np.ndarray, decimals: int = 6) -> np.ndarray:
@@ -57,6 +60,15 @@ def _matrix(series: pd.Series, dim: int, bucket_ids: bool = False) -> np.ndarray
 METRICS = ("cosine", "dot", "l2")
 
 
+def _true_cells(cells: np.ndarray) -> np.ndarray:
+    """The places of the true values among ``cells``; few are, so eight are looked at together."""
+    flat = cells.reshape(-1)
+    whole = flat.size // 8 * 8
+    near = np.flatnonzero(flat[:whole].view(np.uint64) != 0)
+    near = (near[:, None] * 8 + np.arange(8)).reshape(-1)
+    return np.concatenate([near[flat[near]], whole + np.flatnonzero(flat[whole:])])
+
+
 def _similarity(q: np.ndarray, x: np.ndarray, metric: str) -> np.ndarray:
     """Ranking similarity of all pairs, higher is better; for l2 the negated distance."""
     if metric != "l2":
@@ -106,9 +118,12 @@ class _Questions:
             place = np.arange(len(order)) - np.repeat(new, np.diff(new, append=len(order)))
             kept = np.sort(order[place < self.k[-1] + self.exclude_self])
             keys, x, key_rank = keys[kept], x[kept], key_rank[kept]
-        found = [self._block(slice(at, at + QUERY_ROWS), keys, key_rank, x, narrow)
-                 for narrow in [x.astype(np.float32) if self.metric == "cosine" else x] if len(keys)
-                 for at in range(0, len(self.ids), QUERY_ROWS)]
+        narrow = x
+        if self.metric == "cosine":
+            # The last value meets the score a query asks for, so that one product tells what exceeds it.
+            narrow = np.ones((len(x), x.shape[1] + 1), np.float32)
+            narrow[:, :-1] = x
+        found = [self._block(slice(at, at + QUERY_ROWS), keys, key_rank, x, narrow) for at in range(0, len(self.ids), QUERY_ROWS) if len(keys)]
         rows, cols, values = (np.concatenate([f[i] for f in found] or [np.zeros(0, np.int64)]) for i in range(3))
         return pd.DataFrame({"qid": self.ids[rows], "key": keys[cols], "score": (-values if self.metric == "l2" else values).astype(np.float64),
                              "k": self.k[rows].astype(np.int32)})
@@ -117,18 +132,17 @@ class _Questions:
         q, ids, k, floor = self.vectors[block], self.ids[block], self.k[block], self.floor[block]
         widest = int(k[-1])
         # Rounding to six decimals, and the error of the first pass.
-        margin = 2e-6 + 2.4e-7 * self.dim * (np.linalg.norm(q, axis=1) * np.sqrt((x * x).sum(axis=1).max()) if self.metric != "cosine" else 1.0)
-        least, asked = floor - margin, q.astype(narrow.dtype)
+        margin = 2e-6 + 2.4e-7 * (self.dim + 2) * (np.linalg.norm(q, axis=1) * np.sqrt((x * x).sum(axis=1).max()) if self.metric != "cosine" else 1.0)
+        least = floor - margin
+        if min(len(keys), FIRST_ROWS) > widest and np.isinf(floor).any():
+            least = np.maximum(least, self._reached(q.astype(narrow.dtype), ids, keys[:FIRST_ROWS], narrow[:FIRST_ROWS, :self.dim], widest) - margin)
+        asked = np.column_stack([q, -np.maximum(least, -2.0)]).astype(np.float32) if self.metric == "cosine" else q
         hits = []
         for at in range(0, len(keys), INDEX_ROWS):
-            scores = _similarity(asked, narrow[at:at + INDEX_ROWS], self.metric)
-            if at == 0 and scores.shape[1] > widest and np.isinf(floor).any():
-                known = np.where(np.isfinite(scores), scores, -np.inf)
-                if self.exclude_self:
-                    known[ids[:, None] == keys[None, :INDEX_ROWS]] = -np.inf
-                least = np.maximum(least, np.partition(known, -widest, axis=1)[:, -widest] - margin)
-            hit = np.flatnonzero(scores >= least.astype(narrow.dtype)[:, None])
-            hits.append((hit // scores.shape[1], hit % scores.shape[1] + at))
+            part = narrow[at:at + INDEX_ROWS]
+            near = asked @ part.T >= 0 if self.metric == "cosine" else _similarity(asked, part, self.metric) >= least[:, None]
+            hit = _true_cells(near)
+            hits.append((hit // len(part), hit % len(part) + at))
         rows, cols = (np.concatenate(h) for h in zip(*hits))
         if self.metric == "l2":
             values = -np.linalg.norm(q[rows] - x[cols], axis=1)
@@ -147,6 +161,17 @@ class _Questions:
         kept = place < k[rows]
         return rows[kept] + block.start, cols[kept], values[kept]
 
+    def _reached(self, q: np.ndarray, ids: np.ndarray, keys: np.ndarray, x: np.ndarray, widest: int) -> np.ndarray:
+        """A score that at least ``widest`` of the given rows reach, for each query."""
+        scores = _similarity(q, x, self.metric)
+        scores[~np.isfinite(scores)] = -np.inf
+        if self.exclude_self:
+            scores[ids[:, None] == keys[None, :]] = -np.inf
+        # The best of each few rows stand for them: they are different rows, and fewer to sort.
+        few = min(16, len(keys) // widest)
+        best = scores[:, :len(keys) // few * few].reshape(len(q), few, -1).max(axis=1)
+        return np.partition(best, -widest, axis=1)[:, -widest]
+
 
 def _kernel(dim: int, exclude_self: bool, bucket_ids: bool = False, metric: str = "cosine"):
     if metric not in METRICS:
@@ -201,8 +226,9 @@ def top_k(queries: DataFrame, index: DataFrame, dim: int, *, exclude_self: bool
     given as feature-hashing bucket ids (see ``hashed_token_buckets``).
     ``metric`` is 'cosine' (default), 'dot' or 'l2'; with 'l2' the score is
     the Euclidean distance and ranks ascend.  All three rank unit vectors
-    alike.  ``tiles`` deals the index to so many tasks first; by default only
-    an index read as too few parts is dealt out.  ``blocks`` is the number of
+    alike.  ``tiles`` deals the index to so many tasks first; by default as
+    many as run at a time, and for few queries only an index read as fewer parts.
+    ``blocks`` is the number of
     parts in which the queries are sent.
     """
     if metric not in METRICS:
@@ -210,9 +236,13 @@ def top_k(queries: DataFrame, index: DataFrame, dim: int, *, exclude_self: bool
     spark = queries.sparkSession
     ship_package(spark)
     asked = materialize(queries.select("qid", "vector", F.col("k").cast("int").alias("k")), "queries")
-    blocks = blocks or max(1, math.ceil(asked.count() / BLOCK_ROWS))
+    count = asked.count()
+    blocks = blocks or max(1, math.ceil(count / BLOCK_ROWS))
     rows = index.select("key", "vector")
-    rows = rows.repartition(tiles) if tiles else spread(rows)
+    # Scoring many queries takes far longer than dealing the index out, and the task with most rows ends last.
+    rows = rows.repartition(tiles or spark.sparkContext.defaultParallelism) if tiles or count > FEW_ROWS else spread(rows)
+    if blocks > 1:
+        rows = materialize(rows, "search-vectors")
     schema = _candidate_schema(queries.schema["qid"].dataType, index.schema["key"].dataType)
     found = None
     for block in range(blocks):

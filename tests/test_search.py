@@ -196,3 +196,32 @@ def test_rows_are_listed_once_and_probes_meet_the_recall(spark):
 
     assert recall(n_probe) >= 0.9 > recall(n_probe // 2)
     assert read.value == before
+
+
+def test_many_queries_find_the_index_in_even_parts(spark, monkeypatch):
+    index, queries = _data(29, 400, 30, 8)
+    rows = spark.createDataFrame([(key, v.tolist()) for key, v in index], "key string, vector array<float>")
+    # One part holds nearly all rows, as when a large file has a single row group.
+    uneven = rows.coalesce(1)
+    for _ in range(spark.sparkContext.defaultParallelism):
+        uneven = uneven.union(rows.limit(0))
+    asked = spark.createDataFrame([(qid, v.tolist(), 3) for qid, v in queries], "qid bigint, vector array<float>, k int")
+    monkeypatch.setattr(search, "FEW_ROWS", 10)
+    scan = search._scan
+    parts = spark.sparkContext.accumulator(0)
+
+    def noted(*args):
+        run = scan(*args)
+
+        def counted(frames):
+            frames = list(frames)
+            parts.add(bool(sum(map(len, frames))))
+            yield from run(iter(frames))
+        return counted
+
+    monkeypatch.setattr(search, "_scan", noted)
+    found = {}
+    for row in search.top_k(asked, uneven, 8).orderBy("qid", "rank").collect():
+        found.setdefault(row["qid"], []).append(row["key"])
+    assert found == _brute(queries, index, lambda _: 3)
+    assert parts.value >= spark.sparkContext.defaultParallelism
