@@ -332,7 +332,7 @@ def ivf_lists(index: DataFrame, dim: int, n_lists: int | None = None, seed: int
 
     training = index if n_index <= train_rows else index.sample(fraction=train_rows / n_index, seed=seed)
     model = KMeans(k=n_lists, seed=seed, maxIter=max_iter, featuresCol="features", distanceMeasure="cosine") \
-        .fit(spread(training.select("vector")).select(array_to_vector(unit("vector")).alias("features")))
+        .fit(training.select(array_to_vector(unit("vector")).alias("features")))
     centroids = np.vstack([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
     nearest = nearest_list(index.sparkSession, _unit_rows(centroids))
     return materialize(index.withColumn("list_id", nearest("vector")), "listed-vectors"), centroids

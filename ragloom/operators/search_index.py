@@ -7,7 +7,8 @@ entry of each of these.  When segments have grown to a share of the base, a sync
 writes a new base.
 
 The base is ordered by search list.  The lists are k-means cells, trained on a
-bounded sample when a base is written and stored with it, so an approximate
+bounded sample and stored; a new base keeps them until the index has grown much
+larger, and measures anew how many of them a search needs.  So an approximate
 search neither trains nor tunes anything and reads only the lists near its
 questions.  Exact search reads all rows in place.
 """
@@ -30,6 +31,8 @@ from ragloom.sources.tables import materialize
 SEGMENT_SHARE, MOST_SEGMENTS = 0.25, 16
 #: Indexes with fewer rows have a single list.
 LISTED_ROWS = 20_000
+#: Lists are trained anew once the index has grown by this factor.
+TRAINED_GROWTH = 4
 RECALL = 0.95
 
 
@@ -103,19 +106,25 @@ class SearchIndex:
         return unnamed_folders(self.spark, self.root, "segments/*", {folder for folder, _ in self.state["segments"]} if self.state else set())
 
     def _rebuild(self, rows: DataFrame, notes: dict) -> int:
-        """Writes a new base with newly trained lists."""
+        """Writes a new base, with newly trained lists if there are none or they are too few by now."""
         rows = materialize(rows, "index-rows")
         count = rows.count()
         vectors = rows.filter(search.usable(F.col("embedding"), self.dim)).select(F.col("chunk_key").alias("key"), F.col("embedding").alias("vector"))
-        centroids, probes = None, 1
-        if vectors.count() >= LISTED_ROWS:
-            assigned, found = search.ivf_lists(vectors, self.dim)
-            found = found / np.maximum(np.linalg.norm(found, axis=1, keepdims=True), 1e-300)
+        state = self.state or {}
+        centroids, trained, probes = None, None, 1
+        size = vectors.count()
+        if size >= LISTED_ROWS:
+            if state.get("centroids") and size < TRAINED_GROWTH * state.get("trained", 0):
+                centroids, trained, found = state["centroids"], state["trained"], self._centroids()
+                assigned = materialize(vectors.withColumn("list_id", search.nearest_list(self.spark, found)("vector")), "listed-vectors")
+            else:
+                assigned, found = search.ivf_lists(vectors, self.dim)
+                found = found / np.maximum(np.linalg.norm(found, axis=1, keepdims=True), 1e-300)
+                centroids, trained = f"lists/{uuid.uuid4().hex}", size
+                self.spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(found)], "list_id int, centre array<double>").coalesce(1).write.parquet(f"{self.root}/{centroids}")
             questions = vectors.select(F.col("key").alias("qid"), "vector", F.lit(10).alias("k"))
             probes = search.calibrate_probes(questions, vectors, assigned, found, self.dim, RECALL, 200)
-            centroids = f"lists/{uuid.uuid4().hex}"
-            self.spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(found)], "list_id int, centre array<double>").coalesce(1).write.parquet(f"{self.root}/{centroids}")
-        self.state = {**(self.state or {}), "centroids": centroids, "probes": probes}
+        self.state = {**state, "centroids": centroids, "trained": trained, "probes": probes}
         listed = self._listed(rows).withColumn("gone", F.lit(False))
         folder = f"segments/{uuid.uuid4().hex}"
         note_written(f"{self.root}/{folder}")

@@ -89,6 +89,19 @@ def test_index_follows_changes(spark, monkeypatch):
     assert len(index.state["segments"]) == 1  # the last change was large enough for a new base
 
 
+def test_new_base_keeps_its_lists_until_it_has_grown(spark, monkeypatch):
+    monkeypatch.setattr(search_index, "LISTED_ROWS", 50)
+    rng, model = random.Random(2), HashingEmbedder("hashing", 8)
+    texts = {i: " ".join(rng.choices("abcdefghijklmnop", k=12)) for i in range(500)}
+    index = SearchIndex(spark, tempfile.mkdtemp(prefix="ragloom-index-"), 8)
+    lists = []
+    for size in (100, 180, 500):
+        index.sync(_gold(spark, {i: texts[i] for i in range(size)}, model))
+        assert len(index.state["segments"]) == 1 and index.rows().count() == size
+        lists.append(index.state["centroids"])
+    assert lists[0] == lists[1] != lists[2]
+
+
 class MoodyEmbedder(HashingEmbedder):
     """Refuses one question, to stand in for a failing service."""
 
