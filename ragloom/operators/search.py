@@ -41,6 +41,8 @@ FEW_ROWS = 1_000
 SCORE_CELLS = 4_000_000
 #: Queries and index rows scored at a time, and index rows that give a first idea of a query's best.
 QUERY_ROWS, INDEX_ROWS, FIRST_ROWS = 512, 512, 4_096
+#: Lists trained over the whole sample; more are trained within each of these.
+FIRST_LISTS = 100
 
 
 def round_half_away(values: np.ndarray, decimals: int = 6) -> np.ndarray:
@@ -294,6 +296,25 @@ def _nearest_lists(unit_vectors: np.ndarray, unit_centroids: np.ndarray, n: int)
                            for at in range(0, len(unit_vectors), step)] or [np.zeros((0, n), np.int32)])
 
 
+def _nearest_centres(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    step = max(1, SCORE_CELLS // 4 // len(centres))
+    return np.concatenate([np.argmax(vectors[at:at + step] @ centres.T, axis=1) for at in range(0, len(vectors), step)] or [np.zeros(0, np.int64)])
+
+
+def _centres(rows: np.ndarray, n: int, seed: int, max_iter: int) -> np.ndarray:
+    """At most ``n`` unit centres of the unit ``rows``, by k-means with cosine distance."""
+    centres = np.random.default_rng(seed).permutation(np.unique(rows, axis=0))[:n]
+    for _ in range(max_iter if len(centres) else 0):
+        near = _nearest_centres(rows, centres)
+        order = np.argsort(near, kind="stable")
+        held, first = np.unique(near[order], return_index=True)
+        before = centres.copy()
+        centres[held] = _unit_rows(np.add.reduceat(rows[order], first))
+        if np.abs(centres - before).max() < 1e-4:
+            break
+    return centres
+
+
 def nearest_list(spark: SparkSession, unit_centroids: np.ndarray):
     """A function of a vector column: the list whose centre is nearest, and 0 for a vector of another length."""
     ship_package(spark)
@@ -303,8 +324,7 @@ def nearest_list(spark: SparkSession, unit_centroids: np.ndarray):
     def nearest(vectors: pd.Series) -> pd.Series:
         centres = shared.value
         matrix = np.vstack([v if v is not None and len(v) == centres.shape[1] else np.zeros(centres.shape[1]) for v in vectors]) if len(vectors) else np.zeros((0, centres.shape[1]))
-        step = max(1, SCORE_CELLS // 4 // len(centres))
-        return pd.Series(np.concatenate([np.argmax(matrix[at:at + step] @ centres.T, axis=1) for at in range(0, len(matrix), step)] or [[]]).astype(np.int32))
+        return pd.Series(_nearest_centres(matrix, centres).astype(np.int32))
 
     return nearest
 
@@ -316,8 +336,13 @@ def ivf_lists(index: DataFrame, dim: int, n_lists: int | None = None, seed: int
     Centroids are learned from a seeded sample of at most about
     ``train_rows`` rows; every row is then assigned to its nearest centroid
     where it lies, and written once.  Returns the index with a ``list_id`` column
-    and the centroid matrix (``n_lists x dim``, about the square root of the
-    index size, so small by construction).
+    and the centroid matrix (about ``n_lists`` rows, by default the square root of
+    the index size, so small by construction).
+
+    More than ``FIRST_LISTS`` lists are trained in two steps: those first, then
+    each is split by its share of the sample.  One k-means over all of them would
+    send the distances between all pairs of centroids to the driver in each turn,
+    as many as the index has rows.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
@@ -331,9 +356,20 @@ def ivf_lists(index: DataFrame, dim: int, n_lists: int | None = None, seed: int
         return pd.Series(list(_unit_rows(_matrix(vectors, dim))))
 
     training = index if n_index <= train_rows else index.sample(fraction=train_rows / n_index, seed=seed)
-    model = KMeans(k=n_lists, seed=seed, maxIter=max_iter, featuresCol="features", distanceMeasure="cosine") \
+    model = KMeans(k=min(n_lists, FIRST_LISTS), seed=seed, maxIter=max_iter, featuresCol="features", distanceMeasure="cosine") \
         .fit(training.select(array_to_vector(unit("vector")).alias("features")))
     centroids = np.vstack([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
+    if n_lists > FIRST_LISTS:
+        share = n_lists / min(n_index, train_rows)
+
+        def split(rows: pd.DataFrame) -> pd.DataFrame:
+            vectors = _unit_rows(_matrix(rows.sort_values("key")["vector"], dim))
+            vectors = vectors[np.isfinite(vectors).all(axis=1)]
+            return pd.DataFrame({"centre": list(_centres(vectors, max(1, round(len(vectors) * share)), seed, max_iter))})
+
+        first = nearest_list(index.sparkSession, _unit_rows(centroids))
+        finer = training.select("key", "vector", first("vector").alias("list_id")).groupBy("list_id").applyInPandas(split, "centre array<double>")
+        centroids = np.array([row["centre"] for row in finer.collect()] or centroids)
     nearest = nearest_list(index.sparkSession, _unit_rows(centroids))
     return materialize(index.withColumn("list_id", nearest("vector")), "listed-vectors"), centroids
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
 from ragloom.operators import search
@@ -225,3 +226,21 @@ def test_many_queries_find_the_index_in_even_parts(spark, monkeypatch):
         found.setdefault(row["qid"], []).append(row["key"])
     assert found == _brute(queries, index, lambda _: 3)
     assert parts.value >= spark.sparkContext.defaultParallelism
+
+
+def test_many_lists_are_trained_without_all_pairs_of_centres(spark):
+    """No k-means over the whole sample has more than the first lists, and the search still finds what is near."""
+    rng = np.random.default_rng(3)
+    index = spark.createDataFrame([(f"k{i}", v.tolist()) for i, v in enumerate(rng.normal(size=(3_000, 8)))], "key string, vector array<double>")
+    trained = []
+    fit = KMeans.fit
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(KMeans, "fit", lambda self, *a, **k: trained.append(self.getK()) or fit(self, *a, **k))
+        assigned, centroids = search.ivf_lists(index, 8, n_lists=300)
+    assert max(trained) <= search.FIRST_LISTS
+    assert 250 <= len(centroids) <= 350
+    sizes = [r["count"] for r in assigned.groupBy("list_id").count().collect()]
+    assert sum(sizes) == 3_000 and len(sizes) > 200 and max(sizes) < 100
+    queries = index.limit(100).select(F.col("key").alias("qid"), "vector", F.lit(5).alias("k"))
+    exact, found = ({(r.qid, r.key) for r in hits.collect()} for hits in (search.top_k(queries, index, 8), search.search_lists(queries, assigned, search._unit_rows(centroids), 8, 60)))
+    assert len(exact & found) >= 0.9 * len(exact)
