@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -244,3 +246,16 @@ def test_many_lists_are_trained_without_all_pairs_of_centres(spark):
     queries = index.limit(100).select(F.col("key").alias("qid"), "vector", F.lit(5).alias("k"))
     exact, found = ({(r.qid, r.key) for r in hits.collect()} for hits in (search.top_k(queries, index, 8), search.search_lists(queries, assigned, search._unit_rows(centroids), 8, 60)))
     assert len(exact & found) >= 0.9 * len(exact)
+
+
+def test_probed_lists_take_little_memory():
+    rng = np.random.default_rng(6)
+    vectors, centroids = rng.normal(size=(2_000, 8)), search._unit_rows(rng.normal(size=(1_000, 8)))
+    tracemalloc.start()
+    try:
+        probed = search._probed(vectors, centroids, 800)
+        held, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(probed) == 2_000 and all(len(set(lists)) == 800 for lists in probed)
+    assert held < 2 * 4 * 2_000 * 800
