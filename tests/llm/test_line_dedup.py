@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 
-from ragloom.llm.line_dedup import remove_repeated_lines, within
+from ragloom.llm.line_dedup import _MEMBER, open_pairs, remove_repeated_lines, within
 
 
 def test_first_occurrence_stays(spark):
@@ -113,3 +113,42 @@ def test_copies_in_scripts_without_spaces(spark):
 
 def test_empty_table(spark):
     assert remove_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_a_common_key_drops_no_link(spark):
+    """Lines that begin alike, each with an edited copy that shares only runs of that common beginning."""
+    rng, rows = random.Random(11), []
+    word = lambda: "".join(rng.choice("abcdefghijkl") for _ in range(6))
+    shared = " ".join(word() for _ in range(24))
+    for i in range(60):
+        own = [word() for _ in range(12)]
+        rows += [(i, " ".join([shared, *own])), (i + 1000, " ".join([shared, *(w[:3] + "z" + w[4:] for w in own)]))]
+    got = {r.doc_id: r.removed_lines for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: int(i >= 1000) for i, _ in rows}
+
+
+def test_lines_that_share_a_key_all_meet():
+    rng = np.random.default_rng(1)
+    members = np.zeros(400, _MEMBER)
+    members["key"], members["size"], members["node"] = rng.integers(0, 5, 400), rng.integers(50, 90, 400), np.arange(400)
+    members["root"], members["letters"] = rng.integers(0, 40, 400), rng.integers(0, 2, (400, 32))
+    expected = set()
+    for a in members:
+        for b in members:
+            change = a["letters"].astype(int) - b["letters"]
+            if a["node"] < b["node"] and a["key"] == b["key"] and a["root"] != b["root"]:
+                limit = max(a["size"], b["size"]) // 10
+                if abs(int(a["size"]) - int(b["size"])) <= limit and max(change.clip(0).sum(), -change.clip(max=0).sum()) <= limit:
+                    expected.add((a["node"], b["node"]))
+    assert expected and {tuple(p) for pairs in open_pairs(members, False) for p in pairs.T} == expected
+
+
+def test_edit_distances_of_long_texts():
+    rng = random.Random(8)
+    for size, edits in ((3_000, 0), (3_000, 150), (5_000, 40)):
+        first = bytes(rng.choice(b"abcdefgh") for _ in range(size))
+        # Letters that the text doesn't have, each at a place of its own: one edit each.
+        second = bytearray(first)
+        for place in rng.sample(range(size), edits):
+            second[place] = ord("z")
+        assert within([(first, bytes(second))] * 3, np.array([edits, edits - 1, 2 * edits + 1])).tolist() == [True, False, True]
